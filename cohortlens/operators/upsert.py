@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
-    """One row per non-null ``key``: the row with the greatest ``order_by`` values."""
-    rest = [c for c in df.columns if c != key and c not in order_by]
+def latest_per_key(df: DataFrame, key: str | list[str], order_by: list[str]) -> DataFrame:
+    """One row per key with no null part: the row with the greatest ``order_by`` values."""
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
     best = F.max(F.struct(*[F.col(c) for c in order_by + rest])).alias("_best")
-    return (df.filter(F.col(key).isNotNull())
-            .groupBy(key).agg(best)
-            .select(key, *[F.col(f"_best.{c}").alias(c) for c in df.columns if c != key]))
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return (df.filter(present)
+            .groupBy(*keys).agg(best)
+            .select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns]))
 
 
 class KeyedTable:
@@ -35,7 +39,7 @@ class KeyedTable:
     same rows.  Old snapshots are kept for time travel and audit.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, order_by: list[str]):
+    def __init__(self, spark: SparkSession, path: str, key: str | list[str], order_by: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
