@@ -334,3 +334,17 @@ def upsert_student_segments(spark: SparkSession, data_dir: str, version: int | N
 
 UPSERT_COLUMNS = ["student_id", "intake_id", "received_at", "score_cluster", "background_cluster",
                   "score_cluster_label", "background_cluster_label"]
+
+
+SILHOUETTE_SCHEMA = "model_name string, n_rows bigint, silhouette double"
+
+
+def segment_silhouette(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Mean silhouette (squared Euclidean) of each published model's segments on the intake."""
+    from cohortlens.operators.silhouette import mean_silhouette
+    kept, model = labelled_intake(spark, data_dir, version)
+    rows = []
+    for name in (SCORE_MODEL, BACKGROUND_MODEL):
+        n, s = mean_silhouette(kept, MODEL_FEATURES[name], name, len(model.centroids[name]))
+        rows.append((name, n, s))
+    return spark.createDataFrame(rows, SILHOUETTE_SCHEMA)
