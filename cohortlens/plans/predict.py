@@ -348,3 +348,109 @@ def segment_silhouette(spark: SparkSession, data_dir: str, version: int | None =
         n, s = mean_silhouette(kept, MODEL_FEATURES[name], name, len(model.centroids[name]))
         rows.append((name, n, s))
     return spark.createDataFrame(rows, SILHOUETTE_SCHEMA)
+
+
+# Reference SQL (DuckDB) of the queries above, over tables registered as views.
+from cohortlens.plans.reference_sql import (  # noqa: E402
+    DISTINCT_INTAKE as _DI,
+    LABEL_COLUMNS_SQL as _LC,
+    LATEST_VERSION as _LV,
+    RECORD_COLUMNS_SQL as _RC,
+    batch_bounds_of as _bb,
+    centroids as _cents,
+    labelled as _labelled,
+    labelled_ctes as _labelled_ctes,
+    present as _present,
+)
+
+PREDICT_SEGMENTS_SQL = _labelled() + f"SELECT intake_id, {_RC}, {_LC} FROM labelled"
+
+PREDICT_SEGMENTS_BATCH_STATS_SQL = (_labelled(bounds=_bb("intake_records"))
+                                    + f"SELECT intake_id, {_RC}, {_LC} FROM labelled")
+
+INTAKE_SEGMENT_CROSSTAB_SQL = _labelled() + """SELECT CAST(s.id AS VARCHAR) AS score_cluster_background_cluster,
+  CAST(count(l.intake_id) FILTER (WHERE l.background_cluster = 0) AS BIGINT) AS "0",
+  CAST(count(l.intake_id) FILTER (WHERE l.background_cluster = 1) AS BIGINT) AS "1",
+  CAST(count(l.intake_id) FILTER (WHERE l.background_cluster = 2) AS BIGINT) AS "2"
+FROM (SELECT unnest([0, 1, 2]) AS id) s LEFT JOIN labelled l ON l.score_cluster = s.id
+GROUP BY s.id"""
+
+SEGMENT_SIZES_SQL = _labelled() + """, seg_ids AS (
+  SELECT * FROM (VALUES ('score_cluster', 0, 'low_score'), ('score_cluster', 1, 'normal_score'),
+    ('score_cluster', 2, 'high_score'), ('background_cluster', 0, 'expanding_opportunities'),
+    ('background_cluster', 1, 'growing_opportunities'), ('background_cluster', 2, 'abundant_opportunities'))
+    t(model_name, cluster_id, label))
+SELECT i.model_name, i.cluster_id, i.label, CAST(count(l.intake_id) AS BIGINT) AS n_rows,
+  count(l.intake_id) / (SELECT count(*) FROM labelled)::DOUBLE AS share
+FROM seg_ids i LEFT JOIN labelled l
+  ON (i.model_name = 'score_cluster' AND l.score_cluster = i.cluster_id)
+  OR (i.model_name = 'background_cluster' AND l.background_cluster = i.cluster_id)
+GROUP BY i.model_name, i.cluster_id, i.label"""
+
+SEGMENT_PROFILES_SQL = _labelled() + f"""SELECT score_cluster, background_cluster, count(*) AS n_rows,
+  avg(total_score) AS avg_total_score, avg(study_hours_per_week) AS avg_study_hours,
+  avg(mental_score) AS avg_mental_score, avg(background_score) AS avg_background_score,
+  avg(CASE WHEN {_present('attendance_percent')} THEN attendance_percent END) AS avg_attendance,
+  avg(CASE WHEN {_present('sleep_hours_per_night')} THEN sleep_hours_per_night END) AS avg_sleep_hours
+FROM labelled GROUP BY score_cluster, background_cluster"""
+
+DEPARTMENT_SEGMENT_MIX_SQL = _labelled() + """SELECT department, score_cluster_label, count(*) AS n_rows,
+  count(*) / sum(count(*)) OVER (PARTITION BY department) AS share
+FROM labelled GROUP BY department, score_cluster_label"""
+
+GRADE_SEGMENT_CROSSTAB_SQL = _labelled() + """SELECT grade, score_cluster, score_cluster_label, count(*) AS n_rows
+FROM labelled GROUP BY grade, score_cluster, score_cluster_label"""
+
+MONTHLY_SEGMENT_MIX_SQL = _labelled() + """SELECT CAST(date_trunc('month', timezone('UTC', submitted_at)) AS DATE) AS month,
+  background_cluster_label, count(*) AS n_rows,
+  count(*) / sum(count(*)) OVER (PARTITION BY CAST(date_trunc('month', timezone('UTC', submitted_at)) AS DATE)) AS share
+FROM labelled WHERE submitted_at IS NOT NULL GROUP BY 1, 2"""
+
+FARTHEST_FROM_CENTROID_TOP100_SQL = _labelled() + """SELECT CAST(row_number() OVER (ORDER BY background_distance DESC, intake_id) AS INTEGER) AS rank,
+  intake_id, student_id, background_cluster, background_distance AS distance
+FROM labelled ORDER BY background_distance DESC, intake_id LIMIT 100"""
+
+ASSIGN_SCORE_CLUSTERS_SQL = f"""WITH cents AS ({_cents()}),
+d AS (SELECT intake_id, abs(total_score - s0) AS sd0, abs(total_score - s1) AS sd1, abs(total_score - s2) AS sd2
+      FROM {_DI}, cents WHERE {_present('total_score')}),
+ids AS (SELECT *, CASE WHEN sd0 <= sd1 AND sd0 <= sd2 THEN 0 WHEN sd1 <= sd2 THEN 1 ELSE 2 END AS score_cluster FROM d)
+SELECT intake_id, score_cluster, (['low_score', 'normal_score', 'high_score'])[score_cluster + 1] AS score_cluster_label,
+  least(sd0, sd1, sd2) AS distance FROM ids"""
+
+ASSIGN_BACKGROUND_CLUSTERS_SQL = _labelled(require_total=False) + """SELECT intake_id, background_cluster,
+  background_cluster_label, background_distance AS distance FROM labelled"""
+
+STORED_MODEL_COST_SQL = _labelled() + """SELECT 'score_cluster' AS model_name, count(*) AS n_rows,
+  coalesce(sum(score_distance * score_distance), 0) AS cost, avg(score_distance) AS mean_distance FROM labelled
+UNION ALL
+SELECT 'background_cluster', count(*), coalesce(sum(background_distance * background_distance), 0),
+  avg(background_distance) FROM labelled"""
+
+SCORE_STUDENT_RECORDS_SQL = _labelled(source="student_records") + f"SELECT {_RC}, {_LC} FROM labelled"
+
+UPSERT_STUDENT_SEGMENTS_SQL = _labelled() + """SELECT student_id, intake_id, received_at, score_cluster,
+  background_cluster, score_cluster_label, background_cluster_label
+FROM labelled WHERE student_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY received_at DESC, intake_id DESC) = 1"""
+
+SEGMENT_TRANSITIONS_SQL = ("WITH " + _labelled_ctes("t_", source="student_records") + ", "
+                           + _labelled_ctes("i_") + """, start AS (
+  SELECT student_id, min(score_cluster) AS from_cluster FROM t_labelled WHERE student_id IS NOT NULL
+  GROUP BY student_id HAVING min(score_cluster) = max(score_cluster))
+SELECT s.from_cluster, i.score_cluster AS to_cluster, count(*) AS n_rows
+FROM i_labelled i JOIN start s ON i.student_id = s.student_id GROUP BY 1, 2""")
+
+STATS_MODE_DISAGREEMENT_SQL = ("WITH " + _labelled_ctes("s_", require_total=True) + ", "
+                               + _labelled_ctes("b_", bounds=_bb("intake_records")) + """
+SELECT s.intake_id, s.background_cluster AS stored_cluster, b.background_cluster AS batch_cluster,
+  s.background_score AS stored_background_score, b.background_score AS batch_background_score
+FROM s_labelled s JOIN b_labelled b ON s.intake_id = b.intake_id
+WHERE s.background_cluster <> b.background_cluster""")
+
+MODEL_VERSION_AGREEMENT_SQL = ("WITH " + _labelled_ctes("a_", version="(SELECT min(model_version) FROM cluster_models)")
+                               + ", " + _labelled_ctes("b_", version=_LV) + """, pairs AS (
+  SELECT a.score_cluster AS sa, b.score_cluster AS sb, a.background_cluster AS ba, b.background_cluster AS bb
+  FROM a_labelled a JOIN b_labelled b ON a.intake_id = b.intake_id)
+SELECT 'score_cluster' AS model_name, sa AS cluster_a, sb AS cluster_b, count(*) AS n_rows FROM pairs GROUP BY 2, 3
+UNION ALL
+SELECT 'background_cluster', ba, bb, count(*) FROM pairs GROUP BY 2, 3""")
