@@ -55,3 +55,30 @@ def centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
              .filter(F.col("from_version").isNotNull()))
     return moved.select("model_name", "from_version", F.col("model_version").alias("to_version"),
                         "cluster_id", euclidean(F.col("prev"), F.col("centroid")).alias("distance"))
+
+
+# Reference SQL (DuckDB) of the reports above, over tables registered as views.
+_RANKED = """(SELECT *, CAST(row_number() OVER (PARTITION BY model_name, model_version
+                                                ORDER BY centroid, cluster_index) - 1 AS INTEGER) AS cluster_id
+             FROM cluster_models)"""
+
+STORED_MODEL_CATALOG_SQL = f"""SELECT model_name, model_version, cluster_index, cluster_id,
+  CASE model_name WHEN 'score_cluster' THEN (['low_score', 'normal_score', 'high_score'])[cluster_id + 1]
+    WHEN 'background_cluster' THEN
+      (['expanding_opportunities', 'growing_opportunities', 'abundant_opportunities'])[cluster_id + 1] END AS label,
+  centroid
+FROM {_RANKED}"""
+
+SCORE_CLUSTER_BOUNDARIES_SQL = f"""SELECT model_version,
+  (max(CASE WHEN cluster_id = 0 THEN centroid[1] END) + max(CASE WHEN cluster_id = 1 THEN centroid[1] END)) / 2
+    AS lower_boundary,
+  (max(CASE WHEN cluster_id = 1 THEN centroid[1] END) + max(CASE WHEN cluster_id = 2 THEN centroid[1] END)) / 2
+    AS upper_boundary
+FROM {_RANKED} WHERE model_name = 'score_cluster' GROUP BY model_version"""
+
+CENTROID_DRIFT_SQL = f"""WITH r AS {_RANKED},
+p AS (SELECT *, lag(model_version) OVER w AS from_version, lag(centroid) OVER w AS prev FROM r
+      WINDOW w AS (PARTITION BY model_name, cluster_id ORDER BY model_version))
+SELECT model_name, from_version, model_version AS to_version, cluster_id,
+  sqrt(list_sum(list_transform(list_zip(prev, centroid), lambda x: (x[1] - x[2]) * (x[1] - x[2])))) AS distance
+FROM p WHERE from_version IS NOT NULL"""

@@ -454,3 +454,24 @@ MODEL_VERSION_AGREEMENT_SQL = ("WITH " + _labelled_ctes("a_", version="(SELECT m
 SELECT 'score_cluster' AS model_name, sa AS cluster_a, sb AS cluster_b, count(*) AS n_rows FROM pairs GROUP BY 2, 3
 UNION ALL
 SELECT 'background_cluster', ba, bb, count(*) FROM pairs GROUP BY 2, 3""")
+
+SEGMENT_SILHOUETTE_SQL = _labelled() + """, v AS (
+  SELECT 'score_cluster' AS model_name, intake_id, score_cluster AS c, [total_score] AS x FROM labelled
+  UNION ALL
+  SELECT 'background_cluster', intake_id, background_cluster,
+    [background_score, study_hours_per_week, CAST(parent_education_level_index AS DOUBLE),
+     CAST(family_income_level_index AS DOUBLE), mental_score] FROM labelled),
+pd AS (
+  SELECT a.model_name, a.intake_id, a.c AS ca, b.c AS cb,
+    list_sum(list_transform(list_zip(a.x, b.x), lambda p: (p[1] - p[2]) * (p[1] - p[2]))) AS d
+  FROM v a JOIN v b ON a.model_name = b.model_name AND a.intake_id <> b.intake_id),
+per AS (SELECT model_name, intake_id, ca, cb, avg(d) AS md FROM pd GROUP BY ALL),
+s AS (
+  SELECT v.model_name, v.intake_id,
+    max(CASE WHEN per.cb = per.ca THEN per.md END) AS a, min(CASE WHEN per.cb <> per.ca THEN per.md END) AS b
+  FROM v LEFT JOIN per ON v.model_name = per.model_name AND v.intake_id = per.intake_id
+  GROUP BY v.model_name, v.intake_id)
+SELECT model_name, count(*) AS n_rows,
+  avg(CASE WHEN a IS NULL OR b IS NULL THEN 0.0 WHEN a = 0 AND b = 0 THEN 0.0
+           ELSE (b - a) / greatest(a, b) END) AS silhouette
+FROM s GROUP BY model_name"""

@@ -200,3 +200,98 @@ def department_index_profile(spark: SparkSession, data_dir: str, version: int |
         F.avg(F.when(~is_missing("background_score"), F.col("background_score"))).alias("avg_background_score"),
         F.avg(F.col("extracurricular_flag").cast("double")).alias("share_extracurricular"),
     )
+
+
+# Reference SQL (DuckDB) of the reports above, over tables registered as views.
+from cohortlens.plans.reference_sql import (  # noqa: E402
+    DISTINCT_INTAKE as _DI,
+    RECORD_COLUMNS_SQL as _RC,
+    encoded as _encoded,
+    present as _present,
+    stored_bounds as _stored_bounds,
+    MENTAL_SCORE as _MENTAL,
+    BACKGROUND_SCORE as _BACKGROUND,
+)
+
+_REASONS = ("list_filter([" + ", ".join(
+    f"CASE WHEN NOT {_present(c)} THEN '{code}' END" for code, c in [
+        ("missing_total", "total_score"), ("missing_sleep", "sleep_hours_per_night"),
+        ("missing_attendance", "attendance_percent"), ("missing_participation", "participation_score"),
+        ("missing_study_hours", "study_hours_per_week")]) + "{extra}], lambda x: x IS NOT NULL)")
+
+QUARANTINE_STUDENT_RECORDS_SQL = f"""SELECT student_id, reasons FROM (
+  SELECT student_id, {_REASONS.format(extra='')} AS reasons FROM student_records) WHERE len(reasons) > 0"""
+
+INTAKE_QUARANTINE_SQL = f"""SELECT intake_id, student_id, reasons FROM (
+  SELECT intake_id, student_id,
+    {_REASONS.format(extra=", CASE WHEN student_id IS NULL THEN 'missing_student_id' END")} AS reasons
+  FROM {_DI}) WHERE len(reasons) > 0"""
+
+CATEGORY_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n_rows, {code} AS code FROM student_records GROUP BY {c}"
+    for c, code in [
+        ("gender", "CAST(NULL AS INTEGER)"), ("department", "CAST(NULL AS INTEGER)"),
+        ("grade", "CAST(NULL AS INTEGER)"),
+        ("extracurricular_activities", "CASE WHEN extracurricular_activities = 'Yes' THEN 1 ELSE 0 END"),
+        ("internet_access_at_home", "CASE WHEN internet_access_at_home = 'Yes' THEN 1 ELSE 0 END"),
+        ("parent_education_level", "CASE parent_education_level WHEN 'High School' THEN 1 WHEN 'Bachelor''s' THEN 2 "
+                                   "WHEN 'Master''s' THEN 3 WHEN 'PhD' THEN 4 ELSE 0 END"),
+        ("family_income_level", "CASE family_income_level WHEN 'Low' THEN 1 WHEN 'Medium' THEN 2 "
+                                "WHEN 'High' THEN 3 ELSE 0 END"),
+    ])
+
+_NUMERIC = [("age", False), ("attendance_percent", True), ("midterm_score", True), ("final_score", True),
+            ("assignments_avg", True), ("quizzes_avg", True), ("participation_score", True),
+            ("projects_score", True), ("total_score", True), ("study_hours_per_week", True),
+            ("stress_level", False), ("sleep_hours_per_night", True)]
+
+NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null,
+  {f"count(*) FILTER (WHERE isnan({c}))" if dbl else "CAST(0 AS BIGINT)"} AS n_nan,
+  CAST(min({f"CASE WHEN NOT isnan({c}) THEN {c} END" if dbl else c}) AS DOUBLE) AS min_value,
+  CAST(max({f"CASE WHEN NOT isnan({c}) THEN {c} END" if dbl else c}) AS DOUBLE) AS max_value,
+  avg({f"CASE WHEN NOT isnan({c}) THEN {c} END" if dbl else c}) AS mean_value FROM student_records"""
+    for c, dbl in _NUMERIC)
+
+DUPLICATE_STUDENT_REPORT_SQL = f"""SELECT student_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_versions FROM (
+  SELECT {_RC}, count(*) AS n FROM student_records GROUP BY ALL) v
+WHERE student_id IS NOT NULL GROUP BY student_id HAVING sum(n) >= 2"""
+
+DEDUPE_STUDENT_RECORDS_SQL = f"SELECT DISTINCT {_RC} FROM student_records"
+
+CONFLICTING_RECORD_FIELDS_SQL = f"""WITH v AS (SELECT DISTINCT {_RC} FROM student_records WHERE student_id IS NOT NULL),
+m AS (SELECT student_id FROM v GROUP BY student_id HAVING count(*) >= 2),
+p AS ({" UNION ALL ".join(
+    f"SELECT v.student_id, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM v JOIN m USING (student_id)"
+    for c in _RC.split(", ")[1:])})
+SELECT student_id, column_name,
+  count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS n_values
+FROM p GROUP BY student_id, column_name HAVING n_values > 1"""
+
+INTAKE_BATCH_SUMMARY_SQL = f"""WITH r AS (
+  SELECT batch_name, intake_id, count(*) AS rows,
+    max(CASE WHEN len({_REASONS.format(extra=", CASE WHEN student_id IS NULL THEN 'missing_student_id' END")}) > 0
+        THEN 1 ELSE 0 END) AS bad,
+    min(received_at) AS first, max(received_at) AS last
+  FROM intake_records GROUP BY batch_name, intake_id)
+SELECT batch_name, CAST(sum(rows) AS BIGINT) AS n_rows, count(*) AS n_records,
+  CAST(sum(rows) - count(*) AS BIGINT) AS n_copies, CAST(sum(bad) AS BIGINT) AS n_quarantined,
+  min(first) AS first_received, max(last) AS last_received
+FROM r GROUP BY batch_name"""
+
+LATE_INTAKE_ROWS_SQL = f"""SELECT CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS n_rows,
+  count(*) FILTER (WHERE submitted_at IS NULL) AS n_no_submit,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(submitted_at) > 24 * 3600000000) AS n_late,
+  count(*) FILTER (WHERE submitted_at > received_at) AS n_ahead,
+  max((epoch_us(received_at) - epoch_us(submitted_at)) / 3600000000.0::DOUBLE) AS max_lag_hours
+FROM {_DI} GROUP BY 1"""
+
+DEPARTMENT_INDEX_PROFILE_SQL = f"""WITH enc AS ({_encoded("student_records")}),
+bounds AS ({_stored_bounds()}),
+f AS (SELECT enc.*, {_MENTAL} AS mental_score FROM enc),
+g AS (SELECT f.*, {_BACKGROUND} AS background_score FROM f, bounds)
+SELECT department, count(*) AS n_rows,
+  avg(CASE WHEN {_present('mental_score')} THEN mental_score END) AS avg_mental_score,
+  avg(CASE WHEN {_present('background_score')} THEN background_score END) AS avg_background_score,
+  avg(CAST(xf AS DOUBLE)) AS share_extracurricular
+FROM g GROUP BY department"""

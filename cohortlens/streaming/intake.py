@@ -193,3 +193,16 @@ def stream_segment_counts_daily(spark: SparkSession, data_dir: str, run_dir: str
     cols = ["day", "background_cluster_label", "n_rows"]
     out = table.read()
     return out.select(*cols) if out is not None else spark.createDataFrame([], _empty_schema(spark, cols))
+
+
+# Reference SQL (DuckDB): a stream read to its end returns what the batch queries do.
+from cohortlens.plans.predict import PREDICT_SEGMENTS_SQL, UPSERT_STUDENT_SEGMENTS_SQL  # noqa: E402
+from cohortlens.plans.reference_sql import labelled as _labelled  # noqa: E402
+from cohortlens.plans.validation import INTAKE_QUARANTINE_SQL  # noqa: E402
+
+STREAM_PREDICT_SEGMENTS_SQL = PREDICT_SEGMENTS_SQL
+STREAM_INTAKE_QUARANTINE_SQL = INTAKE_QUARANTINE_SQL
+STREAM_UPSERT_STUDENT_SEGMENTS_SQL = UPSERT_STUDENT_SEGMENTS_SQL
+STREAM_SEGMENT_COUNTS_DAILY_SQL = _labelled() + """SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS day,
+  background_cluster_label, count(*) AS n_rows
+FROM labelled WHERE submitted_at IS NOT NULL GROUP BY 1, 2"""
