@@ -341,13 +341,12 @@ SILHOUETTE_SCHEMA = "model_name string, n_rows bigint, silhouette double"
 
 def segment_silhouette(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Mean silhouette (squared Euclidean) of each published model's segments on the intake."""
-    from cohortlens.operators.silhouette import mean_silhouette
+    from cohortlens.operators.silhouette import Clustering, mean_silhouettes
     kept, model = labelled_intake(spark, data_dir, version)
-    rows = []
-    for name in (SCORE_MODEL, BACKGROUND_MODEL):
-        n, s = mean_silhouette(kept, MODEL_FEATURES[name], name, len(model.centroids[name]))
-        rows.append((name, n, s))
-    return spark.createDataFrame(rows, SILHOUETTE_SCHEMA)
+    specs = [Clustering(name, MODEL_FEATURES[name], name, len(model.centroids[name]))
+             for name in (SCORE_MODEL, BACKGROUND_MODEL)]
+    result = mean_silhouettes(kept, specs)
+    return spark.createDataFrame([(s.name, *result[s.name]) for s in specs], SILHOUETTE_SCHEMA)
 
 
 # Reference SQL (DuckDB) of the queries above, over tables registered as views.

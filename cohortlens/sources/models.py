@@ -89,7 +89,7 @@ class SegmentModel:
 def _bounded_collect(df: DataFrame, what: str) -> list:
     rows = df.limit(MAX_MODEL_ROWS + 1).collect()
     if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"{what} holds more than {MAX_MODEL_ROWS} rows for one version")
+        raise ValueError(f"{what} holds more than {MAX_MODEL_ROWS} rows")
     return rows
 
 
@@ -126,13 +126,24 @@ def stats_of(stats: DataFrame, version: int) -> tuple[Bounds, Scaler]:
 
 
 def model_from_tables(models: DataFrame, stats: DataFrame | None, version: int | None = None) -> SegmentModel:
-    """Build the model of ``version`` (default the greatest) from the two tables."""
-    v = latest_version(models) if version is None else int(version)
-    cents = centroids_of(models, v)
+    """Build the model of ``version`` (default the greatest) from the two tables.
+
+    Model tables hold a few rows per version, so each is read in one
+    bounded collect and the version is picked on the driver.
+    """
+    rows = _bounded_collect(models.select("model_name", "model_version", "centroid"), "cluster_models")
+    if not rows:
+        raise ValueError("the model table is empty")
+    v = max(int(r["model_version"]) for r in rows) if version is None else int(version)
+    cents: dict[str, list[list[float]]] = {}
+    for r in rows:
+        if int(r["model_version"]) == v:
+            cents.setdefault(r["model_name"], []).append(list(r["centroid"]))
     if not cents:
         raise ValueError(f"no centroids for model version {v}")
     bounds, scaler = stats_of(stats, v) if stats is not None else ({}, {})
-    return SegmentModel(version=v, centroids=cents, bounds=bounds, scaler=scaler)
+    return SegmentModel(version=v, centroids={n: order_centroids(c) for n, c in cents.items()},
+                        bounds=bounds, scaler=scaler)
 
 
 def load_published_model(spark: SparkSession, data_dir: str, version: int | None = None,
