@@ -14,15 +14,28 @@ from cohortlens.sources.tables import read_table
 LABEL_COLUMNS = ["score_cluster", "background_cluster", "score_cluster_label", "background_cluster_label"]
 
 
-def distinct_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intake records with re-sent copies removed: one row per ``intake_id``.
+def intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake records as delivered, re-sent copies included."""
+    return read_table(spark, data_dir, "intake_records")
+
+
+def one_per_intake_id(df: DataFrame) -> DataFrame:
+    """Keep one row per ``intake_id``.
 
-    Copies repeat an ``intake_id`` with identical content, so any one row of
-    a key represents it.  The plan is one hash aggregate on ``intake_id``,
-    partially computed before the shuffle, so a key sent many times still
-    moves only one row per task.
+    Copies repeat an ``intake_id`` with identical content, so any row of a
+    key represents it, and every per-row step (codes, indices, labels,
+    filters) gives copies identical results.  Jobs therefore filter and
+    label first and de-duplicate last, so the shuffle on ``intake_id``
+    carries only the few columns a report needs, and only usable rows.
+    The aggregate is partial before the shuffle, so a key sent many times
+    moves one row per task.
     """
-    return read_table(spark, data_dir, "intake_records").dropDuplicates(["intake_id"])
+    return df.dropDuplicates(["intake_id"])
+
+
+def distinct_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake records with re-sent copies removed: one row per ``intake_id``."""
+    return one_per_intake_id(intake(spark, data_dir))
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +64,8 @@ def labelled_intake(spark: SparkSession, data_dir: str, version: int | None = No
                     with_distance: bool = False) -> tuple[DataFrame, SegmentModel]:
     """Usable distinct intake records labelled with published version ``version``."""
     model = published_model(spark, data_dir, version)
-    kept, _ = label_with_model(distinct_intake(spark, data_dir), model, with_distance=with_distance)
-    return kept, model
+    kept, _ = label_with_model(intake(spark, data_dir), model, with_distance=with_distance)
+    return one_per_intake_id(kept), model
 
 
 def output_columns(prefix: list[str] | None = None) -> list[str]:

@@ -22,9 +22,10 @@ from cohortlens.operators.features import collect_bounds, encode_categories, fea
 from cohortlens.operators.segments import assign_model, assign_segments
 from cohortlens.operators.upsert import latest_per_key
 from cohortlens.plans.common import (
-    distinct_intake,
+    intake,
     label_with_model,
     labelled_intake,
+    one_per_intake_id,
     output_columns,
     published_model,
     records,
@@ -52,11 +53,12 @@ def predict_segments(spark: SparkSession, data_dir: str, version: int | None = N
     replacing what was there; the written table is then returned.
     """
     model = published_model(spark, data_dir, version)
-    kept, rejected = label_with_model(distinct_intake(spark, data_dir), model)
-    out = kept.select(*output_columns(["intake_id"]))
+    raw = intake(spark, data_dir)
+    kept, rejected = label_with_model(raw, model)
+    out = one_per_intake_id(kept.select(*output_columns(["intake_id"])))
     if output_dir is None:
         return out
-    write_parquet(rejected.select(*distinct_intake(spark, data_dir).columns), f"{output_dir}/quarantine")
+    write_parquet(one_per_intake_id(rejected.select(*raw.columns)), f"{output_dir}/quarantine")
     write_parquet(out, f"{output_dir}/predicted")
     return spark.read.parquet(f"{output_dir}/predicted")
 
@@ -72,10 +74,10 @@ def predict_segments_batch_stats(spark: SparkSession, data_dir: str, version: in
     de-duplication.
     """
     model = published_model(spark, data_dir, version)
-    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/intake_records.parquet")
+    raw = intake(spark, data_dir)
     bounds = collect_bounds(encode_categories(raw))
-    kept, _ = label_with_model(distinct_intake(spark, data_dir), model, bounds=bounds)
-    out = kept.select(*output_columns(["intake_id"]))
+    kept, _ = label_with_model(raw, model, bounds=bounds)
+    out = one_per_intake_id(kept.select(*output_columns(["intake_id"])))
     if output_dir is None:
         return out
     write_parquet(out, f"{output_dir}/predicted_batch_stats")
@@ -182,9 +184,9 @@ def stats_mode_disagreement(spark: SparkSession, data_dir: str, version: int | N
     intake, so no join is needed.
     """
     model = published_model(spark, data_dir, version)
-    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/intake_records.parquet")
+    raw = intake(spark, data_dir)
     batch_bounds = collect_bounds(encode_categories(raw))
-    stored, _ = featurize(distinct_intake(spark, data_dir), model.bounds)
+    stored, _ = featurize(raw, model.bounds)
     both = (stored.withColumnRenamed("background_score", "stored_background_score")
             .withColumn("batch_background_score", background_score(batch_bounds)))
     feats = BACKGROUND_FEATURES[1:]
@@ -195,30 +197,31 @@ def stats_mode_disagreement(spark: SparkSession, data_dir: str, version: int | N
                        model.background_centroids, "stored_cluster")
     both = add_nearest(both, ["batch_background_score"] + feats,
                        model.background_centroids, "batch_cluster")
-    return (both.select("intake_id", "stored_cluster", "batch_cluster",
-                        "stored_background_score", "batch_background_score")
-            .filter(F.col("stored_cluster") != F.col("batch_cluster")))
+    return one_per_intake_id(
+        both.select("intake_id", "stored_cluster", "batch_cluster",
+                    "stored_background_score", "batch_background_score")
+        .filter(F.col("stored_cluster") != F.col("batch_cluster")))
 
 
 def assign_score_clusters(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Nearest published score centroid of every distinct intake record with a total score."""
     model = published_model(spark, data_dir, version)
-    df = distinct_intake(spark, data_dir).filter(~is_missing("total_score"))
+    df = intake(spark, data_dir).filter(~is_missing("total_score"))
     out = assign_model(df, model, SCORE_MODEL, with_distance=True)
-    return out.select("intake_id", "score_cluster", "score_cluster_label",
-                      F.col("score_cluster_distance").alias("distance"))
+    return one_per_intake_id(out.select("intake_id", "score_cluster", "score_cluster_label",
+                                        F.col("score_cluster_distance").alias("distance")))
 
 
 def assign_background_clusters(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Nearest published background centroid of every distinct intake record with a complete vector."""
     model = published_model(spark, data_dir, version)
-    feats, _ = featurize(distinct_intake(spark, data_dir), model.bounds)
+    feats, _ = featurize(intake(spark, data_dir), model.bounds)
     ok = F.lit(True)
     for c in BACKGROUND_FEATURES:
         ok = ok & ~is_missing(c)
     out = assign_model(feats.filter(ok), model, BACKGROUND_MODEL, with_distance=True)
-    return out.select("intake_id", "background_cluster", "background_cluster_label",
-                      F.col("background_cluster_distance").alias("distance"))
+    return one_per_intake_id(out.select("intake_id", "background_cluster", "background_cluster_label",
+                                        F.col("background_cluster_distance").alias("distance")))
 
 
 def stored_model_cost(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
@@ -258,9 +261,9 @@ def model_version_agreement(spark: SparkSession, data_dir: str, version_a: int |
                             version_b: int | None = None) -> DataFrame:
     """Records per (id under version A, id under version B) for each model.
 
-    Both labellings are columns of one projection over the de-duplicated
-    intake; the counts are one grouped aggregate over at most 2 x k x k
-    groups.
+    Only the background index depends on the version (through its stored
+    bounds), so both labellings are columns of one projection over the
+    intake; rows usable under both count once per ``intake_id``.
     """
     from cohortlens.sources.models import model_from_tables
     from cohortlens.sources.tables import read_table
@@ -270,12 +273,19 @@ def model_version_agreement(spark: SparkSession, data_dir: str, version_a: int |
         version_a = int(models.agg(F.min("model_version")).first()[0])
     ma = model_from_tables(models, stats, version_a)
     mb = model_from_tables(models, stats, version_b)
-    base = distinct_intake(spark, data_dir)
-    la, _ = label_with_model(base, ma)
-    lb, _ = label_with_model(base, mb)
-    a = la.select("intake_id", F.col(SCORE_MODEL).alias("sa"), F.col(BACKGROUND_MODEL).alias("ba"))
-    b = lb.select("intake_id", F.col(SCORE_MODEL).alias("sb"), F.col(BACKGROUND_MODEL).alias("bb"))
-    pairs = a.join(b, "intake_id")
+    feats, _ = featurize(intake(spark, data_dir), ma.bounds)
+    feats = (feats.withColumnRenamed("background_score", "bg_a")
+             .withColumn("bg_b", background_score(mb.bounds)))
+    rest = BACKGROUND_FEATURES[1:]
+    ok = ~is_missing("total_score")
+    for c in ["bg_a", "bg_b"] + rest:
+        ok = ok & ~is_missing(c)
+    both = feats.filter(ok)
+    both = add_nearest(both, ["total_score"], ma.score_centroids, "sa")
+    both = add_nearest(both, ["total_score"], mb.score_centroids, "sb")
+    both = add_nearest(both, ["bg_a"] + rest, ma.background_centroids, "ba")
+    both = add_nearest(both, ["bg_b"] + rest, mb.background_centroids, "bb")
+    pairs = one_per_intake_id(both.select("intake_id", "sa", "sb", "ba", "bb"))
     pairs = pairs.select(F.inline(F.array(
         F.struct(F.lit(SCORE_MODEL).alias("model_name"), F.col("sa").alias("cluster_a"), F.col("sb").alias("cluster_b")),
         F.struct(F.lit(BACKGROUND_MODEL).alias("model_name"), F.col("ba").alias("cluster_a"), F.col("bb").alias("cluster_b")),
@@ -305,8 +315,10 @@ def segment_transitions(spark: SparkSession, data_dir: str, version: int | None
              .agg(F.min(SCORE_MODEL).alias("from_cluster"), F.max(SCORE_MODEL).alias("hi"))
              .filter(F.col("from_cluster") == F.col("hi"))
              .drop("hi"))
-    intake, _ = label_with_model(distinct_intake(spark, data_dir), model)
-    moves = (intake.filter(F.col("student_id").isNotNull())
+    arrived, _ = label_with_model(intake(spark, data_dir), model)
+    arrived = one_per_intake_id(arrived.filter(F.col("student_id").isNotNull())
+                                .select("intake_id", "student_id", SCORE_MODEL))
+    moves = (arrived
              .groupBy("student_id", F.col(SCORE_MODEL).alias("to_cluster"))
              .agg(F.count(F.lit(1)).alias("n")))
     return (moves.join(start, "student_id")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.encoding import education_index, flag, income_index
 from cohortlens.functions.time import hours_between, utc_date
 from cohortlens.functions.validity import is_missing, problem_reasons
-from cohortlens.plans.common import distinct_intake, records
+from cohortlens.plans.common import distinct_intake, intake, one_per_intake_id, records
 from cohortlens.schema import NUMERIC_COLUMNS, RECORD_COLUMNS, RECORD_NAMES
 from cohortlens.sources.schema_check import check_record_schema
 from cohortlens.sources.sinks import write_parquet
@@ -41,9 +41,9 @@ def intake_quarantine(spark: SparkSession, data_dir: str, output_path: str | Non
     A null ``student_id`` is reported too (``missing_student_id``).  With
     ``output_path`` the quarantined records are also written whole.
     """
-    flagged = distinct_intake(spark, data_dir).withColumn(
+    flagged = intake(spark, data_dir).withColumn(
         "reasons", problem_reasons(student_id_code="missing_student_id"))
-    bad = flagged.filter(F.size("reasons") > 0)
+    bad = one_per_intake_id(flagged.filter(F.size("reasons") > 0))
     if output_path is not None:
         write_parquet(bad, output_path)
         bad = spark.read.parquet(output_path)
