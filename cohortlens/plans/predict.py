@@ -39,7 +39,8 @@ from cohortlens.schema import (
     SCORE_LABELS,
     SCORE_MODEL,
 )
-from cohortlens.sources.sinks import write_headerless_csv, write_parquet
+from cohortlens.session import output_folder
+from cohortlens.sources.sinks import read_crosstab, write_headerless_csv, write_parquet
 
 
 def predict_segments(spark: SparkSession, data_dir: str, version: int | None = None,
@@ -47,17 +48,17 @@ def predict_segments(spark: SparkSession, data_dir: str, version: int | None = N
     """Label each distinct intake record with published model ``version`` (default the newest).
 
     One row per usable ``intake_id``: the id, the 23 source columns
-    unchanged, both ordered cluster ids and their labels.  With
-    ``output_dir`` the labelled table is written to ``<output_dir>/predicted``
-    and unusable records, whole, to ``<output_dir>/quarantine``, each
-    replacing what was there; the written table is then returned.
+    unchanged, both ordered cluster ids and their labels.  The
+    labelled table is written to ``<output_dir>/predicted`` and unusable
+    records, whole, to ``<output_dir>/quarantine``, each replacing what was
+    there, and the written table is returned.  Without ``output_dir`` a
+    fresh folder under the session's checkpoint root is used.
     """
     model = published_model(spark, data_dir, version)
     raw = intake(spark, data_dir)
     kept, rejected = label_with_model(raw, model)
     out = one_per_intake_id(kept.select(*output_columns(["intake_id"])))
-    if output_dir is None:
-        return out
+    output_dir = output_folder(spark, output_dir, "predict_segments")
     write_parquet(one_per_intake_id(rejected.select(*raw.columns)), f"{output_dir}/quarantine")
     write_parquet(out, f"{output_dir}/predicted")
     return spark.read.parquet(f"{output_dir}/predicted")
@@ -78,20 +79,23 @@ def predict_segments_batch_stats(spark: SparkSession, data_dir: str, version: in
     bounds = collect_bounds(encode_categories(raw))
     kept, _ = label_with_model(raw, model, bounds=bounds)
     out = one_per_intake_id(kept.select(*output_columns(["intake_id"])))
-    if output_dir is None:
-        return out
+    output_dir = output_folder(spark, output_dir, "predict_segments_batch_stats")
     write_parquet(out, f"{output_dir}/predicted_batch_stats")
     return spark.read.parquet(f"{output_dir}/predicted_batch_stats")
 
 
 def intake_segment_crosstab(spark: SparkSession, data_dir: str, version: int | None = None,
                             output_path: str | None = None) -> DataFrame:
-    """3 x 3 counts of labelled intake records by score and background cluster."""
+    """3 x 3 counts of labelled intake records by score and background cluster.
+
+    The table is written as a headerless CSV (rows sorted by score cluster)
+    to ``output_path`` (default a fresh folder under the checkpoint root)
+    and returned as read back.
+    """
     kept, _ = labelled_intake(spark, data_dir, version)
-    out = cluster_crosstab(kept)
-    if output_path is not None:
-        write_headerless_csv(out, output_path, sort_by=["score_cluster_background_cluster"])
-    return out
+    path = output_folder(spark, output_path, "intake_segment_crosstab")
+    write_headerless_csv(cluster_crosstab(kept), path, sort_by=["score_cluster_background_cluster"])
+    return read_crosstab(spark, path)
 
 
 def segment_sizes(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
@@ -330,16 +334,16 @@ def upsert_student_segments(spark: SparkSession, data_dir: str, version: int | N
                             table_path: str | None = None) -> DataFrame:
     """One current segment row per student: the latest received labelled intake record.
 
-    Ties on ``received_at`` go to the greater ``intake_id``.  With
-    ``table_path`` the labelled intake is merged into the keyed table stored
-    there (updating and inserting) and the merged table is returned.
+    Ties on ``received_at`` go to the greater ``intake_id``.  The labelled
+    intake is merged into the keyed table at ``table_path`` (updating and
+    inserting; default a new table under the checkpoint root) and the
+    merged table is returned.
     """
     kept, _ = labelled_intake(spark, data_dir, version)
     updates = kept.filter(F.col("student_id").isNotNull()).select(*UPSERT_COLUMNS)
-    if table_path is None:
-        return latest_per_key(updates, "student_id", ["received_at", "intake_id"])
     from cohortlens.operators.upsert import KeyedTable
-    table = KeyedTable(spark, table_path, "student_id", ["received_at", "intake_id"])
+    table = KeyedTable(spark, output_folder(spark, table_path, "student_segments"), "student_id",
+                       ["received_at", "intake_id"])
     table.merge(updates)
     return table.read()
 

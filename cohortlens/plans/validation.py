@@ -16,6 +16,7 @@ from cohortlens.functions.validity import is_missing, problem_reasons
 from cohortlens.plans.common import distinct_intake, intake, one_per_intake_id, records
 from cohortlens.schema import NUMERIC_COLUMNS, RECORD_COLUMNS, RECORD_NAMES
 from cohortlens.sources.schema_check import check_record_schema
+from cohortlens.session import output_folder
 from cohortlens.sources.sinks import write_parquet
 from cohortlens.sources.tables import read_table
 
@@ -24,30 +25,30 @@ def quarantine_student_records(spark: SparkSession, data_dir: str,
                                output_path: str | None = None) -> DataFrame:
     """Student records the train job cannot use, with every reason that applies, in order.
 
-    With ``output_path`` the unusable records are also written whole, with
-    their reasons, to that side table.
+    The unusable records are written whole, with their reasons, to the side
+    table at ``output_path`` (default a fresh folder under the checkpoint
+    root) and read back from there.
     """
     flagged = records(spark, data_dir).withColumn("reasons", problem_reasons())
     bad = flagged.filter(F.size("reasons") > 0)
-    if output_path is not None:
-        write_parquet(bad, output_path)
-        bad = spark.read.parquet(output_path)
-    return bad.select("student_id", "reasons")
+    path = output_folder(spark, output_path, "student_quarantine")
+    write_parquet(bad, path)
+    return spark.read.parquet(path).select("student_id", "reasons")
 
 
 def intake_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Distinct intake records that cannot be labelled, with every reason, in order.
 
-    A null ``student_id`` is reported too (``missing_student_id``).  With
-    ``output_path`` the quarantined records are also written whole.
+    A null ``student_id`` is reported too (``missing_student_id``).  The
+    quarantined records are written whole to the side table at
+    ``output_path`` (default a fresh folder under the checkpoint root).
     """
     flagged = intake(spark, data_dir).withColumn(
         "reasons", problem_reasons(student_id_code="missing_student_id"))
     bad = one_per_intake_id(flagged.filter(F.size("reasons") > 0))
-    if output_path is not None:
-        write_parquet(bad, output_path)
-        bad = spark.read.parquet(output_path)
-    return bad.select("intake_id", "student_id", "reasons")
+    path = output_folder(spark, output_path, "intake_quarantine")
+    write_parquet(bad, path)
+    return spark.read.parquet(path).select("intake_id", "student_id", "reasons")
 
 
 CATEGORY_COLUMNS = ["gender", "department", "grade", "extracurricular_activities",

@@ -33,3 +33,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
+    """``output`` if given, else a fresh folder for this run of ``job`` under the checkpoint root."""
+    return output.rstrip("/") if output else fresh_run_dir(spark, job)
