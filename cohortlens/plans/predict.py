@@ -19,8 +19,9 @@ from cohortlens.functions.validity import is_missing
 from cohortlens.functions.time import utc_month
 from cohortlens.operators.crosstab import cluster_crosstab
 from cohortlens.operators.features import collect_bounds, encode_categories, featurize
-from cohortlens.operators.segments import assign_model, assign_segments
-from cohortlens.operators.upsert import latest_per_key
+from cohortlens.operators.segments import assign_model
+from cohortlens.operators.silhouette import Clustering, mean_silhouettes
+from cohortlens.operators.upsert import KeyedTable
 from cohortlens.plans.common import (
     intake,
     label_with_model,
@@ -32,15 +33,26 @@ from cohortlens.plans.common import (
 )
 from cohortlens.schema import (
     BACKGROUND_FEATURES,
-    BACKGROUND_LABELS,
     BACKGROUND_MODEL,
     MODEL_FEATURES,
     MODEL_LABELS,
-    SCORE_LABELS,
     SCORE_MODEL,
 )
 from cohortlens.session import output_folder
+from cohortlens.sources.models import model_from_tables
+from cohortlens.sources.tables import read_table
 from cohortlens.sources.sinks import read_crosstab, write_headerless_csv, write_parquet
+from cohortlens.plans.reference_sql import (
+    DISTINCT_INTAKE as _DI,
+    LABEL_COLUMNS_SQL as _LC,
+    LATEST_VERSION as _LV,
+    RECORD_COLUMNS_SQL as _RC,
+    batch_bounds_of as _bb,
+    centroids as _cents,
+    labelled as _labelled,
+    labelled_ctes as _labelled_ctes,
+    present as _present,
+)
 
 
 def predict_segments(spark: SparkSession, data_dir: str, version: int | None = None,
@@ -269,8 +281,6 @@ def model_version_agreement(spark: SparkSession, data_dir: str, version_a: int |
     bounds), so both labellings are columns of one projection over the
     intake; rows usable under both count once per ``intake_id``.
     """
-    from cohortlens.sources.models import model_from_tables
-    from cohortlens.sources.tables import read_table
     models = read_table(spark, data_dir, "cluster_models")
     stats = read_table(spark, data_dir, "feature_stats")
     if version_a is None:
@@ -341,7 +351,6 @@ def upsert_student_segments(spark: SparkSession, data_dir: str, version: int | N
     """
     kept, _ = labelled_intake(spark, data_dir, version)
     updates = kept.filter(F.col("student_id").isNotNull()).select(*UPSERT_COLUMNS)
-    from cohortlens.operators.upsert import KeyedTable
     table = KeyedTable(spark, output_folder(spark, table_path, "student_segments"), "student_id",
                        ["received_at", "intake_id"])
     table.merge(updates)
@@ -357,7 +366,6 @@ SILHOUETTE_SCHEMA = "model_name string, n_rows bigint, silhouette double"
 
 def segment_silhouette(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Mean silhouette (squared Euclidean) of each published model's segments on the intake."""
-    from cohortlens.operators.silhouette import Clustering, mean_silhouettes
     kept, model = labelled_intake(spark, data_dir, version)
     specs = [Clustering(name, MODEL_FEATURES[name], name, len(model.centroids[name]))
              for name in (SCORE_MODEL, BACKGROUND_MODEL)]
@@ -366,17 +374,6 @@ def segment_silhouette(spark: SparkSession, data_dir: str, version: int | None =
 
 
 # Reference SQL (DuckDB) of the queries above, over tables registered as views.
-from cohortlens.plans.reference_sql import (  # noqa: E402
-    DISTINCT_INTAKE as _DI,
-    LABEL_COLUMNS_SQL as _LC,
-    LATEST_VERSION as _LV,
-    RECORD_COLUMNS_SQL as _RC,
-    batch_bounds_of as _bb,
-    centroids as _cents,
-    labelled as _labelled,
-    labelled_ctes as _labelled_ctes,
-    present as _present,
-)
 
 PREDICT_SEGMENTS_SQL = _labelled() + f"SELECT intake_id, {_RC}, {_LC} FROM labelled"
 

@@ -13,12 +13,22 @@ from pyspark.sql import functions as F
 from cohortlens.functions.encoding import education_index, flag, income_index
 from cohortlens.functions.time import hours_between, utc_date
 from cohortlens.functions.validity import is_missing, problem_reasons
-from cohortlens.plans.common import distinct_intake, intake, one_per_intake_id, records
+from cohortlens.operators.features import featurize
+from cohortlens.plans.common import distinct_intake, intake, one_per_intake_id, published_model, records
 from cohortlens.schema import NUMERIC_COLUMNS, RECORD_COLUMNS, RECORD_NAMES
 from cohortlens.sources.schema_check import check_record_schema
 from cohortlens.session import output_folder
 from cohortlens.sources.sinks import write_parquet
 from cohortlens.sources.tables import read_table
+from cohortlens.plans.reference_sql import (
+    DISTINCT_INTAKE as _DI,
+    RECORD_COLUMNS_SQL as _RC,
+    encoded as _encoded,
+    present as _present,
+    stored_bounds as _stored_bounds,
+    MENTAL_SCORE as _MENTAL,
+    BACKGROUND_SCORE as _BACKGROUND,
+)
 
 
 def quarantine_student_records(spark: SparkSession, data_dir: str,
@@ -191,8 +201,6 @@ def late_intake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_index_profile(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Per department: records, mean wellbeing and background index (published bounds), extracurricular share."""
-    from cohortlens.operators.features import featurize
-    from cohortlens.plans.common import published_model
     model = published_model(spark, data_dir, version)
     feats, _ = featurize(records(spark, data_dir), model.bounds)
     return feats.groupBy("department").agg(
@@ -204,15 +212,6 @@ def department_index_profile(spark: SparkSession, data_dir: str, version: int |
 
 
 # Reference SQL (DuckDB) of the reports above, over tables registered as views.
-from cohortlens.plans.reference_sql import (  # noqa: E402
-    DISTINCT_INTAKE as _DI,
-    RECORD_COLUMNS_SQL as _RC,
-    encoded as _encoded,
-    present as _present,
-    stored_bounds as _stored_bounds,
-    MENTAL_SCORE as _MENTAL,
-    BACKGROUND_SCORE as _BACKGROUND,
-)
 
 _REASONS = ("list_filter([" + ", ".join(
     f"CASE WHEN NOT {_present(c)} THEN '{code}' END" for code, c in [

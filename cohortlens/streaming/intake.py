@@ -22,6 +22,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.functions.time import utc_date
 from cohortlens.functions.validity import problem_reasons
@@ -31,6 +32,9 @@ from cohortlens.plans.predict import UPSERT_COLUMNS
 from cohortlens.schema import INTAKE_SCHEMA
 from cohortlens.session import fresh_run_dir
 from cohortlens.sources.tables import table_path
+from cohortlens.plans.predict import PREDICT_SEGMENTS_SQL, UPSERT_STUDENT_SEGMENTS_SQL
+from cohortlens.plans.reference_sql import labelled as _labelled
+from cohortlens.plans.validation import INTAKE_QUARANTINE_SQL
 
 
 def stream_source(source: str) -> tuple[str, str | None]:
@@ -112,9 +116,7 @@ def stream_predict_segments(spark: SparkSession, data_dir: str, run_dir: str | N
 
 
 def _empty_schema(spark: SparkSession, cols: list[str]):
-    from pyspark.sql import types as T
-    from cohortlens.schema import INTAKE_SCHEMA as S
-    known = {f.name: f.dataType for f in S.fields}
+    known = {f.name: f.dataType for f in INTAKE_SCHEMA.fields}
     known.update({"score_cluster": T.IntegerType(), "background_cluster": T.IntegerType(),
                   "score_cluster_label": T.StringType(), "background_cluster_label": T.StringType(),
                   "reasons": T.ArrayType(T.StringType()), "day": T.DateType(), "n_rows": T.LongType()})
@@ -196,9 +198,6 @@ def stream_segment_counts_daily(spark: SparkSession, data_dir: str, run_dir: str
 
 
 # Reference SQL (DuckDB): a stream read to its end returns what the batch queries do.
-from cohortlens.plans.predict import PREDICT_SEGMENTS_SQL, UPSERT_STUDENT_SEGMENTS_SQL  # noqa: E402
-from cohortlens.plans.reference_sql import labelled as _labelled  # noqa: E402
-from cohortlens.plans.validation import INTAKE_QUARANTINE_SQL  # noqa: E402
 
 STREAM_PREDICT_SEGMENTS_SQL = PREDICT_SEGMENTS_SQL
 STREAM_INTAKE_QUARANTINE_SQL = INTAKE_QUARANTINE_SQL
