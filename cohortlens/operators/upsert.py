@@ -11,7 +11,7 @@ very many rows sends one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,51 +29,82 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_by: list[str]) ->
 
 
 class KeyedTable:
-    """A Parquet table with one row per key, updated by whole-snapshot merges.
-
-    Each merge writes a new snapshot folder ``v=<n>`` and then records ``n``
-    in ``_manifest``; readers take the greatest recorded snapshot, so a
-    merge that dies half way is never seen and is simply redone.  A merge
-    given an explicit version (a streaming batch id, say) reads the newest
-    snapshot below it, so redoing it rewrites the same snapshot with the
-    same rows.  Old snapshots are kept for time travel and audit.
+    """A Parquet table with one row per key, merged bucket by bucket.
+
+    Rows live in ``bucket = pmod(xxhash64(key), buckets)`` folders.  A merge
+    rewrites only the buckets its batch touches, into a new snapshot folder
+    ``v=<n>/bucket=<b>``, and then writes the manifest of snapshot ``n``: for
+    every bucket, the snapshot folder holding its current rows.  Readers
+    follow the greatest recorded manifest, so a merge that dies half way is
+    never seen and is simply redone.  A merge given an explicit version (a
+    streaming batch id, say) starts from the newest snapshot below it, so
+    redoing it rewrites the same folders with the same rows.  Older
+    snapshot folders are kept; untouched buckets are shared between
+    snapshots rather than copied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str | list[str], order_by: list[str]):
+    def __init__(self, spark: SparkSession, path: str, key: str | list[str], order_by: list[str],
+                 buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.order_by = order_by
+        self.buckets = buckets
 
-    def _versions(self, below: int | None = None) -> list[int]:
+    def _manifests(self) -> DataFrame | None:
         try:
             man = self.spark.read.json(f"{self.path}/_manifest")
         except Exception:
-            return []
-        if "version" not in man.columns:
-            return []
+            return None
+        return man if "version" in man.columns else None
+
+    def current_version(self, below: int | None = None) -> int | None:
+        man = self._manifests()
+        if man is None:
+            return None
         if below is not None:
             man = man.filter(F.col("version") < below)
-        return sorted(int(r[0]) for r in man.select("version").distinct().collect())
+        v = man.agg(F.max("version")).first()[0]
+        return None if v is None else int(v)
 
-    def current_version(self, below: int | None = None) -> int | None:
-        vs = self._versions(below)
-        return vs[-1] if vs else None
+    def _layout(self, version: int) -> dict[int, int]:
+        # One row per bucket: at most ``buckets`` rows.
+        man = self._manifests().filter(F.col("version") == version)
+        return {int(r["bucket"]): int(r["at_version"]) for r in man.select("bucket", "at_version").collect()}
+
+    def _read(self, layout: dict[int, int], buckets: list[int] | None = None) -> DataFrame | None:
+        chosen = sorted(layout) if buckets is None else sorted(b for b in buckets if b in layout)
+        if not chosen:
+            return None
+        paths = [f"{self.path}/v={layout[b]}/bucket={b}" for b in chosen]
+        return self.spark.read.parquet(*paths)
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.current_version() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={v}")
+        return None if v is None else self._read(self._layout(v))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def merge(self, updates: DataFrame, version: int | None = None) -> int:
-        """Merge ``updates`` into the table, writing snapshot ``version`` (default next)."""
+        """Merge ``updates`` into the table as snapshot ``version`` (default the next one)."""
         prev = self.current_version(below=version)
         target = version if version is not None else (0 if prev is None else prev + 1)
-        current = self.read(prev) if prev is not None else None
-        rows = updates if current is None else current.unionByName(updates.select(*current.columns))
-        merged = latest_per_key(rows, self.key, self.order_by)
-        merged.write.mode("overwrite").parquet(f"{self.path}/v={target}")
-        (self.spark.createDataFrame([(target,)], "version long").coalesce(1)
-         .write.mode("overwrite").json(f"{self.path}/_manifest/v={target}"))
+        layout = self._layout(prev) if prev is not None else {}
+        present = F.lit(True)
+        for k in self.keys:
+            present = present & F.col(k).isNotNull()
+        tagged = updates.filter(present).withColumn("bucket", self._bucket())
+        touched = [int(r[0]) for r in tagged.select("bucket").distinct().collect()]
+        current = self._read(layout, touched)
+        rows = tagged.drop("bucket")
+        if current is not None:
+            rows = current.unionByName(rows.select(*current.columns))
+        merged = latest_per_key(rows, self.keys, self.order_by).withColumn("bucket", self._bucket())
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={target}")
+        new_layout = dict(layout)
+        new_layout.update({b: target for b in touched})
+        (self.spark.createDataFrame([(target, b, v) for b, v in sorted(new_layout.items())],
+                                    "version long, bucket int, at_version long")
+         .coalesce(1).write.mode("overwrite").json(f"{self.path}/_manifest/v={target}"))
         return target

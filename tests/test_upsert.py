@@ -37,3 +37,15 @@ def test_replaying_a_numbered_merge_rewrites_the_same_snapshot(spark, scratch):
     table.merge(spark.createDataFrame(ROWS[3:], SCHEMA), version=1)
     assert table.current_version() == 1
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3, 12, "z"), ("b", 2, 20, "p")]
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
+    import os
+    table = KeyedTable(spark, f"{scratch}/t", "student_id", ["received_at", "intake_id"], buckets=8)
+    first = [(f"s{i}", 1, i, "x") for i in range(200)]
+    table.merge(spark.createDataFrame(first, SCHEMA))
+    table.merge(spark.createDataFrame([("s7", 5, 999, "y")], SCHEMA))
+    written = [d for d in os.listdir(f"{scratch}/t/v=1") if d.startswith("bucket=")]
+    assert len(written) == 1
+    rows = {r["student_id"]: r for r in table.read().collect()}
+    assert len(rows) == 200 and rows["s7"]["label"] == "y" and rows["s8"]["label"] == "x"
