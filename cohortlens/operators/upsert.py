@@ -101,7 +101,10 @@ class KeyedTable:
         if current is not None:
             rows = current.unionByName(rows.select(*current.columns))
         merged = latest_per_key(rows, self.keys, self.order_by).withColumn("bucket", self._bucket())
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={target}")
+        # One key per row now, so buckets are even; gathering each bucket in
+        # one task writes one file per bucket.
+        (merged.repartition(max(len(touched), 1), "bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={target}"))
         new_layout = dict(layout)
         new_layout.update({b: target for b in touched})
         (self.spark.createDataFrame([(target, b, v) for b, v in sorted(new_layout.items())],
