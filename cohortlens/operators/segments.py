@@ -30,3 +30,18 @@ def assign_segments(df: DataFrame, model: SegmentModel, with_distance: bool = Fa
     """Assign both models: score on ``[total_score]``, background on the five-value vector."""
     out = assign_model(df, model, SCORE_MODEL, with_distance)
     return assign_model(out, model, BACKGROUND_MODEL, with_distance)
+
+
+def join_assignments(base: DataFrame, assignments: list[DataFrame], key: str = "student_id") -> DataFrame:
+    """Inner-join records with per-key assignment tables, one after another.
+
+    This is the join-back form of attaching cluster ids: rows with a null key
+    drop out, and a key that appears ``n`` times on every side multiplies to
+    ``n^(sides)`` rows.  The jobs themselves add ids as columns in place (one
+    row out per row in); use this only where assignments come from
+    elsewhere.
+    """
+    out = base
+    for a in assignments:
+        out = out.join(a, key, "inner")
+    return out

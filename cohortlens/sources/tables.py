@@ -21,6 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read every Parquet file matching the given paths or glob patterns as one table."""
+    return spark.read.parquet(*paths)
+
+
 def read_records_csv(spark: SparkSession, path: str, schema=RECORD_SCHEMA) -> DataFrame:
     """Read raw records from CSV files with a header.
 
