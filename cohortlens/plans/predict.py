@@ -196,8 +196,8 @@ def farthest_from_centroid_top100(spark: SparkSession, data_dir: str, version: i
 def stats_mode_disagreement(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Intake records whose background segment changes between stored and batch bounds.
 
-    Both scorings are columns of one projection over the de-duplicated
-    intake, so no join is needed.
+    Both scorings are columns of one projection over the intake, so no join
+    is needed; copies collapse after the filter.
     """
     model = published_model(spark, data_dir, version)
     raw = intake(spark, data_dir)
