@@ -41,13 +41,7 @@ def main(argv: list[str] | None = None) -> None:
             predict.predict_segments(spark, args.data_dir, args.version, output_dir=out)
     elif args.job == "map":
         from cohortlens.plans import cluster_map
-        cluster_map.feature_knn_graph(spark, args.data_dir, args.version).write.mode("overwrite").parquet(
-            f"{out}/knn_graph")
-        graph = spark.read.parquet(f"{out}/knn_graph")
-        from cohortlens.operators.embedding import fuzzy_weights
-        fuzzy_weights(graph, "intake_id").write.mode("overwrite").parquet(f"{out}/edge_weights")
-        cluster_map.pca_start_coordinates(spark, args.data_dir, args.version).write.mode("overwrite").parquet(
-            f"{out}/start_coordinates")
+        cluster_map.cluster_map(spark, args.data_dir, args.version).write.mode("overwrite").parquet(f"{out}/map")
     else:
         from cohortlens.streaming import intake
         intake.stream_predict_segments(spark, args.data_dir, run_dir=out, version=args.version,
