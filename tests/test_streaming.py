@@ -63,8 +63,11 @@ def test_stream_quarantine_equals_batch(spark, feed, scratch):
     root, parts, odd_dir = feed
     data = f"{scratch}/data"
     shutil.copytree(root, data)
-    _deliver(data, parts, range(8))
-    out = S.stream_intake_quarantine(spark, data, max_files_per_trigger=3)
+    _deliver(data, parts, range(4))
+    run = f"{scratch}/run"
+    S.stream_intake_quarantine(spark, data, run_dir=run, max_files_per_trigger=3)
+    _deliver(data, parts, range(4, 8))
+    out = S.stream_intake_quarantine(spark, data, run_dir=run, max_files_per_trigger=3)
     assert _rows(out) == _rows(V.intake_quarantine(spark, odd_dir))
 
 
@@ -84,8 +87,11 @@ def test_stream_daily_counts_include_late_rows(spark, feed, scratch):
     root, parts, odd_dir = feed
     data = f"{scratch}/data"
     shutil.copytree(root, data)
-    _deliver(data, parts, range(8))
-    out = S.stream_segment_counts_daily(spark, data, max_files_per_trigger=2)
+    _deliver(data, parts, range(5))
+    run = f"{scratch}/run"
+    S.stream_segment_counts_daily(spark, data, run_dir=run, max_files_per_trigger=2)
+    _deliver(data, parts, range(5, 8))
+    out = S.stream_segment_counts_daily(spark, data, run_dir=run, max_files_per_trigger=2)
     from pyspark.sql import functions as F
 
     from cohortlens.functions.time import utc_date
