@@ -28,6 +28,10 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_by: list[str]) ->
             .select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns]))
 
 
+# One manifest row per bucket of a snapshot: where that bucket's rows live.
+MANIFEST_SCHEMA = "version long, bucket int, at_version long"
+
+
 class KeyedTable:
     """A Parquet table with one row per key, merged bucket by bucket.
 
@@ -53,10 +57,11 @@ class KeyedTable:
 
     def _manifests(self) -> DataFrame | None:
         try:
-            man = self.spark.read.json(f"{self.path}/_manifest")
-        except Exception:
-            return None
-        return man if "version" in man.columns else None
+            return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.path}/_manifest")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None
+            raise
 
     def current_version(self, below: int | None = None) -> int | None:
         man = self._manifests()
@@ -108,6 +113,6 @@ class KeyedTable:
         new_layout = dict(layout)
         new_layout.update({b: target for b in touched})
         (self.spark.createDataFrame([(target, b, v) for b, v in sorted(new_layout.items())],
-                                    "version long, bucket int, at_version long")
+                                    MANIFEST_SCHEMA)
          .coalesce(1).write.mode("overwrite").json(f"{self.path}/_manifest/v={target}"))
         return target
