@@ -115,7 +115,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          pa.array(bands.view(np.int64).ravel()))], ["doc_id", "n_shingles", "node", "bands"])
 
 
-def _sets_of(members: np.ndarray):
+def _sets_of(members: bytes):
     """Shingle sets of the documents that may be in the bitmap ``members``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

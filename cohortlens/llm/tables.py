@@ -27,7 +27,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def hash_bitmap(df: DataFrame, hashes: Column, bits: int) -> np.ndarray:
+def hash_bitmap(df: DataFrame, hashes: Column, bits: int) -> bytes:
     """Bitmap of ``2**bits`` bits marking the ``bits`` lowest bits of every hash in ``df``.
 
     Its size is fixed, so it can go to every task.  A value whose bit is clear is surely absent;
@@ -37,14 +37,22 @@ def hash_bitmap(df: DataFrame, hashes: Column, bits: int) -> np.ndarray:
     pages = (df.select(bit.alias("bit")).filter("bit is not null")
              .groupBy(F.floor(F.col("bit") / _PAGE_BITS).alias("page"))
              .agg(F.bitmap_construct_agg(F.col("bit") % _PAGE_BITS).alias("bits")).collect())
-    bitmap = np.zeros(max(1, (1 << bits) // _PAGE_BITS) * _PAGE_BITS // 8, np.uint8)
+    bitmap = bytearray((1 << bits) // 8)
     for row in pages:
         at = row["page"] * _PAGE_BITS // 8
-        bitmap[at:at + len(row["bits"])] = np.frombuffer(bytes(row["bits"]), np.uint8)
-    return bitmap
+        bitmap[at:at + len(row["bits"])] = row["bits"]
+    return bytes(bitmap)
 
 
-def maybe_in(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def maybe_in(bitmap: bytes, hashes: np.ndarray) -> np.ndarray:
     """Which hashes have their bit set in a bitmap of ``hash_bitmap``."""
     bit = hashes.view(np.uint64) & np.uint64(len(bitmap) * 8 - 1)
-    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    page = np.frombuffer(bitmap, np.uint8)[bit >> np.uint64(3)]
+    return (page >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def has_bit(bitmap: bytes, hashes: Column) -> Column:
+    """The same test as ``maybe_in`` as a column expression."""
+    bit = F.pmod(hashes, F.lit(len(bitmap) * 8))
+    byte = F.substring(F.lit(bitmap), F.floor(bit / 8).cast("int") + 1, F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("bigint"), (bit % 8).cast("int")) == 1
