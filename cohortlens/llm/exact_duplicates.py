@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import documents, has_bit, hash_bitmap
+from cohortlens.llm.tables import documents, marked_in, written
 
 PREFIX_CHARS = 64
 #: Size of the bitmaps of repeated lengths and prefixes: 2 MB.
@@ -27,16 +27,16 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.octet_length(text).alias("length"))
     by_length = F.xxhash64("length")
-    lengths = hash_bitmap(rows.groupBy("length").count().filter("count > 1"), by_length, BITMAP_BITS)
+    lengths = rows.groupBy("length").count().filter("count > 1")
+    rows = rows.withColumn("prefix", F.when(marked_in(lengths, by_length, BITMAP_BITS, by_length),
+                                            F.xxhash64("length", F.substring("text", 1, PREFIX_CHARS))))
+    prefixes = rows.filter("prefix is not null").groupBy("prefix").count().filter("count > 1")
+    full = F.when(marked_in(prefixes, F.col("prefix"), BITMAP_BITS, F.col("prefix")), F.sha2("text", 256))
+    rows = written(rows.select("doc_id", full.alias("digest")), "digests")
 
-    rows = rows.withColumn("prefix", F.xxhash64("length", F.substring("text", 1, PREFIX_CHARS)))
-    prefixes = hash_bitmap(rows.filter(has_bit(lengths, by_length)).groupBy("prefix").count().filter("count > 1"),
-                           F.col("prefix"), BITMAP_BITS)
-
-    # A text that nothing resembles is a group of its own, named by its id to spread the join.
-    rows = rows.select("doc_id", F.when(has_bit(prefixes, F.col("prefix")), F.sha2("text", 256)).alias("digest"))
     groups = (rows.filter("digest is not null").groupBy("digest")
               .agg(F.max("doc_id").alias("last"), F.count("*").alias("rows")).filter("rows > 1"))
+    # A text that nothing resembles is a group of its own, named by its id to spread the join.
     keyed = rows.select("doc_id", F.coalesce("digest", F.col("doc_id").cast("string")).alias("digest"))
     return keyed.join(groups, "digest", "left").select(
         "doc_id", F.coalesce("last", "doc_id").alias("keep_id"), F.coalesce("rows", F.lit(1)).cast("bigint").alias("group_size"),

@@ -27,18 +27,22 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _pages(df: DataFrame, hashes: Column, bits: int) -> DataFrame:
+    """The ``bits`` lowest bits of every hash as pages of a bitmap: at most ``2**bits / 32768`` rows."""
+    bit = F.pmod(hashes, F.lit(1 << bits))
+    return (df.select(bit.alias("bit")).filter("bit is not null")
+            .groupBy(F.floor(F.col("bit") / _PAGE_BITS).alias("page"))
+            .agg(F.bitmap_construct_agg(F.col("bit") % _PAGE_BITS).alias("bits")))
+
+
 def hash_bitmap(df: DataFrame, hashes: Column, bits: int) -> bytes:
     """Bitmap of ``2**bits`` bits marking the ``bits`` lowest bits of every hash in ``df``.
 
     Its size is fixed, so it can go to every task.  A value whose bit is clear is surely absent;
     a set bit proves nothing, so a join must follow.
     """
-    bit = F.pmod(hashes, F.lit(1 << bits))
-    pages = (df.select(bit.alias("bit")).filter("bit is not null")
-             .groupBy(F.floor(F.col("bit") / _PAGE_BITS).alias("page"))
-             .agg(F.bitmap_construct_agg(F.col("bit") % _PAGE_BITS).alias("bits")).collect())
     bitmap = bytearray((1 << bits) // 8)
-    for row in pages:
+    for row in _pages(df, hashes, bits).collect():
         at = row["page"] * _PAGE_BITS // 8
         bitmap[at:at + len(row["bits"])] = row["bits"]
     return bytes(bitmap)
@@ -51,8 +55,15 @@ def maybe_in(bitmap: bytes, hashes: np.ndarray) -> np.ndarray:
     return (page >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def has_bit(bitmap: bytes, hashes: Column) -> Column:
-    """The same test as ``maybe_in`` as a column expression."""
-    bit = F.pmod(hashes, F.lit(len(bitmap) * 8))
-    byte = F.substring(F.lit(bitmap), F.floor(bit / 8).cast("int") + 1, F.lit(1))
-    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("bigint"), (bit % 8).cast("int")) == 1
+def marked_in(df: DataFrame, hashes: Column, bits: int, tested: Column) -> Column:
+    """Whether the bit of ``tested`` is set in the bitmap of ``df``, as an expression for another table.
+
+    The bitmap is a scalar subquery, so it stays on the executors' side of the plan.
+    """
+    pages = F.map_from_entries(F.collect_list(F.struct("page", "bits")))
+    page_of = F.transform(F.sequence(F.lit(0), F.lit((1 << bits) // _PAGE_BITS - 1)), lambda p: F.try_element_at("pages", p.cast("bigint")))
+    bitmap = _pages(df, hashes, bits).agg(pages.alias("pages")).select(page_of).scalar()
+    bit = F.pmod(tested, F.lit(1 << bits))
+    page = F.get(bitmap, F.floor(bit / _PAGE_BITS).cast("int"))
+    byte = F.substring(page, F.floor(bit % _PAGE_BITS / 8).cast("int") + 1, F.lit(1))
+    return F.coalesce(F.getbit(F.conv(F.hex(byte), 16, 10).cast("bigint"), (bit % 8).cast("int")) == 1, F.lit(False))
