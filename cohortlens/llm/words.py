@@ -61,8 +61,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut texts into pieces: index of the first text, lower-cased (A-Z) bytes, offsets. Null is empty."""
+def lowered(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z lower-cased."""
+    return _LOWER[data]
+
+
+def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES,
+           lower: bool = True) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut texts into pieces: index of the first text, bytes (A-Z ``lower``-cased), offsets. Null is empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -74,7 +80,8 @@ def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES) -> Itera
     at = 0
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + limit, "right")) - 1)
-        yield at, _LOWER[data[offsets[at]:offsets[end]]], offsets[at:end + 1] - offsets[at]
+        piece = data[offsets[at]:offsets[end]]
+        yield at, lowered(piece) if lower else piece, offsets[at:end + 1] - offsets[at]
         at = end
 
 
@@ -100,6 +107,16 @@ def split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Word
     return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
 
 
+def beginnings(data: np.ndarray, words: Words, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in bytes: which words are at least that long, and the hashes of their beginnings."""
+    up, down = _powers.upto(len(data))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * up[:len(data)], dtype=np.uint64)])
+    for n in lengths:
+        long = np.flatnonzero(words.ends - words.starts >= n)
+        start = words.starts[long]
+        yield long, mix((total[start + n] - total[start]) * down[start] + np.uint64(n)) if len(long) else words.hashes[:0]
+
+
 def runs(hashes: np.ndarray, k: int) -> np.ndarray:
     """Hash of every run of ``k`` words, by the position of its first word."""
     n = len(hashes) - k + 1
