@@ -142,13 +142,17 @@ def _flat(rows: list[set[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(features: list[set[int]], labels: np.ndarray, swaps: list[tuple[int, set[int]]], size: int) -> tuple[np.ndarray, float]:
-    """Weights and bias that explain the labels while swapped texts keep their scores."""
+    """Weights and bias that explain the labels while swapped texts keep their scores.
+
+    Toxic texts are few; together they weigh as much as all others, so one mention can suffice.
+    """
+    share = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum()))
     text, feature = _flat(features)
     before, after = np.array([i for i, _ in swaps], np.int64), _flat([f for _, f in swaps])
     weights, m, v = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, STEPS + 1):
         logit = np.bincount(text, weights[feature], len(labels)) + weights[-1]
-        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels) / len(labels)
+        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels) * share
         if len(before):
             change = (logit - weights[-1])[before] - np.bincount(after[0], weights[after[1]], len(before))
             change *= 2 * FAIRNESS / len(before)
