@@ -27,6 +27,8 @@ WORDS, SHAPES = 1 << 15, 1 << 12
 SIZE = 32
 HIDDEN = 32
 EPOCHS = 40
+#: Score from which a document counts as good.
+LEAST_SCORE = 0.5
 
 _random = np.random.Generator(np.random.PCG64(5))
 _PLACE = _random.integers(0, SIZE, WORDS + SHAPES)
@@ -172,8 +174,17 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(score, "doc_id bigint, score double")
 
 
+def good_documents(docs: DataFrame, model: QualityModel, least: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(batch.column("text")) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all documents of a data folder, learned from its labels."""
     docs = documents(spark, data_dir)
     scores = score_quality(docs, fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
-    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= LEAST_SCORE).cast("int").alias("predicted"))
