@@ -39,8 +39,8 @@ def canonical_url(url: Column) -> Column:
 
 
 def plain_headers(headers: Column) -> Column:
-    """Headers by lower-case name; of repeated names the last one counts. Null is an empty map."""
-    entries = F.transform(F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>"))),
+    """Headers by lower-case name; of names that differ only in case the last in sorted order counts. Null is an empty map."""
+    entries = F.transform(F.array_sort(F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>")))),
                           lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
     names = F.array_distinct(F.transform(entries, lambda e: e["key"]))
     return F.map_from_entries(F.transform(names, lambda n: F.element_at(F.filter(entries, lambda e: e["key"] == n), -1)))

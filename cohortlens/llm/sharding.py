@@ -39,7 +39,7 @@ def _step(linked: DataFrame, loose: dict[int, int], shards: int, turn: int, room
     share = F.lit([min(1.0, free[s] / max(1, wanted.get(s, 0))) for s in range(shards)])
     # A small group moves as one; one that could overfill a shard moves member by member.
     ticket = F.when(F.col("members") < room / 20, _draw(F.col("link"), F.lit(turn))).otherwise(
-        _draw(F.col("link"), F.col("doc_id"), F.lit(turn)))
+        _draw(F.col("link"), F.col("id"), F.lit(turn)))
     return linked.join(choice.select("link", "to", "members"), "link").withColumn(
         "shard", F.when(ticket < F.get(share, F.col("to")), F.col("to")).otherwise(F.col("shard"))).select(*linked.columns)
 
@@ -48,12 +48,13 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds:
     """Give every row of ``docs`` a ``shard`` (0 to ``shards`` - 1) and a gapless ``slot`` in it.
 
     ``docs`` needs a ``doc_id``; keep it narrow, as all its columns are carried along.  Rows with
-    the same ``link`` are linked; null links to nothing.  Shards hold equally many rows, give or
-    take one.  Repeated rows count each; an empty table gives an empty result.  Columns named
-    ``link``, ``shard`` or ``slot`` are replaced.
+    the same ``link`` (bigint) are linked; null links to nothing.  Shards hold equally many rows,
+    give or take one.  Repeated rows count each; an empty table gives an empty result.  Columns
+    named ``shard`` or ``slot`` are replaced.
     """
     start = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(shards)).cast("int")
-    rows = docs.withColumns({"link": F.coalesce(link, F.xxhash64("doc_id", F.lit(5))), "shard": start})
+    rows = docs.select(F.struct(*(c for c in docs.columns if c not in ("shard", "slot"))).alias("doc"), F.col("doc_id").alias("id"),
+                       F.coalesce(link, F.xxhash64("doc_id", F.lit(5))).alias("link"), start.alias("shard"))
     repeated = rows.groupBy("link").count().filter("count > 1").select("link", F.lit(True).alias("many"))
     rows = written(rows.join(repeated, "link", "left").withColumn("link", F.when(F.col("many"), F.col("link")))
                    .select(*rows.columns), "shards")
@@ -64,8 +65,8 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds:
     for turn in range(rounds):
         linked = written(_step(linked, alone, shards, turn, SLACK * total / shards), "shards")
 
-    place = F.when(F.col("link").isNotNull(), 1).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(2)) * 2)
-    line = ["shard", "place", "link", "doc_id"]
+    place = F.when(F.col("link").isNotNull(), 1).otherwise(F.pmod(F.xxhash64("id"), F.lit(2)) * 2)
+    line = ["shard", "place", "link", "id"]
     lined = written(loose.union(linked).withColumn("place", place).repartitionByRange(*line).sortWithinPartitions(*line)
                     .withColumn("at", F.monotonically_increasing_id()), "shards")
     part = F.shiftright("at", 33)
@@ -73,9 +74,8 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds:
     before = parts.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
     rank = F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)
     ranked = lined.withColumn("part", part).join(F.broadcast(before), "part").withColumns({"rank": rank, "total": F.lit(total)})
-    shard = F.expr(f"rank * {shards} div total")
-    return ranked.withColumn("shard", shard.cast("int")).withColumn(
-        "slot", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}")).drop("part", "before", "rank", "total", "place", "link", "at")
+    ranked = ranked.withColumn("shard", F.expr(f"rank * {shards} div total").cast("int"))
+    return ranked.select("doc.*", "shard", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}").alias("slot"))
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
