@@ -128,6 +128,22 @@ def collect_scaler(df: DataFrame, features: list[str] = SCALED_FEATURES) -> tupl
     return n, scaler
 
 
+def collect_statistics(df: DataFrame) -> tuple[Bounds, int, Scaler]:
+    """Bounds over all rows, and count, means and deviations over those usable for scaling, in one pass.
+
+    ``df`` must carry the codes and ``mental_score``.  No usable row raises.
+    """
+    usable = usable_for_scaling(df)
+    used = {f: F.when(usable, F.col(f)) for f in SCALED_FEATURES}
+    row = df.agg(F.count_if(usable).alias("n"), *bounds_columns(SCALED_FEATURES),
+                 *[F.avg(v).alias(f"{f}_mean") for f, v in used.items()],
+                 *[F.stddev_samp(v).alias(f"{f}_stddev") for f, v in used.items()]).first()
+    if not row["n"]:
+        raise ValueError("cannot fit feature scaling on no rows")
+    return ({f: (row[f"{f}_min"], row[f"{f}_max"]) for f in SCALED_FEATURES}, int(row["n"]),
+            {f: (float(row[f"{f}_mean"]), float(row[f"{f}_stddev"] or 0.0)) for f in SCALED_FEATURES})
+
+
 def scaler_frame(spark: SparkSession, n: int, scaler: Scaler) -> DataFrame:
     rows = [(f, i, n, m, s) for i, (f, (m, s)) in enumerate(scaler.items())]
     return spark.createDataFrame(rows, SCALER_SCHEMA)

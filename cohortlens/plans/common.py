@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cohortlens.operators.features import featurize, usable_for_segments
 from cohortlens.operators.segments import assign_segments
 from cohortlens.schema import RECORD_NAMES
-from cohortlens.sources.models import SegmentModel, load_published_model
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.models import SegmentModel, load_published_model, load_saved_model
+from cohortlens.sources.schema_check import require_record_schema
+from cohortlens.sources.tables import read_records, read_table
 
 LABEL_COLUMNS = ["score_cluster", "background_cluster", "score_cluster_label", "background_cluster_label"]
 
@@ -38,14 +39,26 @@ def distinct_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_per_intake_id(intake(spark, data_dir))
 
 
-def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "student_records")
+def records(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """Raw student records; fails when a column is missing, moved or retyped.
+
+    They come from the data folder's ``student_records`` table, or from the
+    CSV or Parquet files at ``source``.
+    """
+    raw = read_records(spark, source) if source else read_table(spark, data_dir, "student_records")
+    return require_record_schema(raw)
 
 
 def published_model(spark: SparkSession, data_dir: str, version: int | None = None) -> SegmentModel:
     return load_published_model(spark, data_dir, version)
 
 
+def chosen_model(spark: SparkSession, data_dir: str, version: int | None, model_path: str | None,
+                 published_dir: str | None = None) -> SegmentModel:
+    """The model that a train job saved at ``model_path``, or else a version published in ``published_dir`` or the data folder."""
+    return load_saved_model(spark, model_path) if model_path else published_model(spark, published_dir or data_dir, version)
+
+
 def label_with_model(df: DataFrame, model: SegmentModel, bounds=None,
                      with_distance: bool = False) -> tuple[DataFrame, DataFrame]:
     """Featurize ``df`` and split it into ``(labelled usable rows, unusable rows)``.
@@ -70,15 +83,3 @@ def labelled_intake(spark: SparkSession, data_dir: str, version: int | None = No
 
 def output_columns(prefix: list[str] | None = None) -> list[str]:
     return (prefix or []) + RECORD_NAMES + LABEL_COLUMNS
-
-
-def session_setting(spark: SparkSession, key: str) -> str | None:
-    try:
-        v = spark.conf.get(key, None)
-    except Exception:
-        v = None
-    return v or None
-
-
-def present(c: str):
-    return ~(F.col(c).isNull() | F.isnan(c))

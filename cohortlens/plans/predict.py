@@ -22,7 +22,10 @@ from cohortlens.operators.features import collect_bounds, encode_categories, fea
 from cohortlens.operators.segments import assign_model
 from cohortlens.operators.silhouette import Clustering, mean_silhouettes
 from cohortlens.operators.upsert import KeyedTable
+from cohortlens.operators.running import running_totals
 from cohortlens.plans.common import (
+    LABEL_COLUMNS,
+    chosen_model,
     intake,
     label_with_model,
     labelled_intake,
@@ -31,15 +34,17 @@ from cohortlens.plans.common import (
     published_model,
     records,
 )
+from cohortlens.plans.train import train_segments
 from cohortlens.schema import (
     BACKGROUND_FEATURES,
     BACKGROUND_MODEL,
     MODEL_FEATURES,
     MODEL_LABELS,
+    RECORD_NAMES,
     SCORE_MODEL,
 )
 from cohortlens.session import output_folder
-from cohortlens.sources.models import model_from_tables
+from cohortlens.sources.models import load_published_model, model_from_tables
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.sinks import read_crosstab, write_headerless_csv, write_parquet
 from cohortlens.plans.reference_sql import (
@@ -56,9 +61,12 @@ from cohortlens.plans.reference_sql import (
 
 
 def predict_segments(spark: SparkSession, data_dir: str, version: int | None = None,
-                     output_dir: str | None = None) -> DataFrame:
+                     output_dir: str | None = None, model_path: str | None = None, published_dir: str | None = None) -> DataFrame:
     """Label each distinct intake record with published model ``version`` (default the newest).
 
+    Published versions are those of the data folder or of ``published_dir``;
+    with ``model_path`` the model that a train job saved there is used instead.
+
     One row per usable ``intake_id``: the id, the 23 source columns
     unchanged, both ordered cluster ids and their labels.  The
     labelled table is written to ``<output_dir>/predicted`` and unusable
@@ -66,14 +74,28 @@ def predict_segments(spark: SparkSession, data_dir: str, version: int | None = N
     there, and the written table is returned.  Without ``output_dir`` a
     fresh folder under the session's checkpoint root is used.
     """
-    model = published_model(spark, data_dir, version)
     raw = intake(spark, data_dir)
-    kept, rejected = label_with_model(raw, model)
-    out = one_per_intake_id(kept.select(*output_columns(["intake_id"])))
-    output_dir = output_folder(spark, output_dir, "predict_segments")
-    write_parquet(one_per_intake_id(rejected.select(*raw.columns)), f"{output_dir}/quarantine")
-    write_parquet(out, f"{output_dir}/predicted")
-    return spark.read.parquet(f"{output_dir}/predicted")
+    kept, rejected = label_with_model(raw, chosen_model(spark, data_dir, version, model_path, published_dir))
+    return _write_predicted(one_per_intake_id(kept.select(*output_columns(["intake_id"]))),
+                            one_per_intake_id(rejected.select(*raw.columns)), output_folder(spark, output_dir, "predict_segments"))
+
+
+def _write_predicted(labelled: DataFrame, rejected: DataFrame, output_dir: str) -> DataFrame:
+    """Write both tables, replacing old ones, and return the labelled one as written."""
+    write_parquet(rejected, f"{output_dir}/quarantine")
+    write_parquet(labelled, f"{output_dir}/predicted")
+    return labelled.sparkSession.read.parquet(f"{output_dir}/predicted")
+
+
+def predict_with_trained_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train on the student records, then label the intake with the model just saved.
+
+    The train job writes to ``<output_dir>/train`` and the predict job to
+    ``<output_dir>/predict``; no published model is read.
+    """
+    out = output_folder(spark, output_dir, "predict_with_trained_model")
+    train_segments(spark, data_dir, f"{out}/train")
+    return predict_segments(spark, data_dir, output_dir=f"{out}/predict", model_path=f"{out}/train/model")
 
 
 def predict_segments_batch_stats(spark: SparkSession, data_dir: str, version: int | None = None,
@@ -84,16 +106,14 @@ def predict_segments_batch_stats(spark: SparkSession, data_dir: str, version: in
     background index come from all distinct intake records (quarantined
     ones included), so a record's label can change when other records join
     the batch.  Copies are identical, so the bounds need no
-    de-duplication.
+    de-duplication.  The stored statistics are not read.
     """
-    model = published_model(spark, data_dir, version)
+    model = load_published_model(spark, data_dir, version, with_stats=False)
     raw = intake(spark, data_dir)
     bounds = collect_bounds(encode_categories(raw))
-    kept, _ = label_with_model(raw, model, bounds=bounds)
-    out = one_per_intake_id(kept.select(*output_columns(["intake_id"])))
-    output_dir = output_folder(spark, output_dir, "predict_segments_batch_stats")
-    write_parquet(out, f"{output_dir}/predicted_batch_stats")
-    return spark.read.parquet(f"{output_dir}/predicted_batch_stats")
+    kept, rejected = label_with_model(raw, model, bounds=bounds)
+    return _write_predicted(one_per_intake_id(kept.select(*output_columns(["intake_id"]))), one_per_intake_id(rejected.select(*raw.columns)),
+                            output_folder(spark, output_dir, "predict_segments_batch_stats"))
 
 
 def intake_segment_crosstab(spark: SparkSession, data_dir: str, version: int | None = None,
@@ -307,11 +327,41 @@ def model_version_agreement(spark: SparkSession, data_dir: str, version_a: int |
     return pairs.groupBy("model_name", "cluster_a", "cluster_b").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def score_student_records(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
-    """Label the training records themselves with a published model and its stored bounds."""
-    model = published_model(spark, data_dir, version)
-    kept, _ = label_with_model(records(spark, data_dir), model)
-    return kept.select(*output_columns())
+def score_student_records(spark: SparkSession, data_dir: str, version: int | None = None, output_dir: str | None = None,
+                          model_path: str | None = None, published_dir: str | None = None, source: str | None = None) -> DataFrame:
+    """Label student records, one by one, with a model and its stored bounds.
+
+    By default these are the training records and a published model; a
+    saved model (``model_path``) and CSV or Parquet files (``source``) can
+    take their place.  Labelled records go to ``<output_dir>/predicted`` and
+    those with missing features to ``<output_dir>/quarantine``.
+    """
+    kept, rejected = label_with_model(records(spark, data_dir, source), chosen_model(spark, data_dir, version, model_path, published_dir))
+    return _write_predicted(kept.select(*output_columns()), rejected.select(*RECORD_NAMES),
+                            output_folder(spark, output_dir, "score_student_records"))
+
+
+def student_segment_history(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """The periods during which a student's two published segments stayed the same.
+
+    A period starts at the first record with its segments and ends where the
+    next one starts; the last has no end.  Records are numbered per student
+    in order of arrival, also across tasks, and each is compared with the
+    one numbered before it; only the records that start a period are then
+    brought together.
+    """
+    kept, _ = labelled_intake(spark, data_dir, version)
+    rows = running_totals(kept.filter(F.col("student_id").isNotNull()).select("student_id", "received_at", "intake_id", *LABEL_COLUMNS),
+                          ["student_id"], ["received_at", "intake_id"], {"n": F.lit(1).cast("long")})
+    before = rows.select("student_id", (F.col("n") + 1).alias("n"), F.struct("score_cluster", "background_cluster").alias("before"))
+    last = rows.groupBy("student_id").agg(F.max("n").alias("last"))
+    starts = (rows.join(before, ["student_id", "n"], "left")
+              .filter(~F.col("before").eqNullSafe(F.struct("score_cluster", "background_cluster"))).join(last, "student_id"))
+    periods = Window.partitionBy("student_id").orderBy("n")
+    return starts.select(
+        "student_id", F.row_number().over(periods).alias("period"), F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(periods).alias("valid_to"), *LABEL_COLUMNS,
+        (F.coalesce(F.lead("n").over(periods), F.col("last") + 1) - F.col("n")).alias("n_records"))
 
 
 def segment_transitions(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
@@ -351,8 +401,7 @@ def upsert_student_segments(spark: SparkSession, data_dir: str, version: int | N
     """
     kept, _ = labelled_intake(spark, data_dir, version)
     updates = kept.filter(F.col("student_id").isNotNull()).select(*UPSERT_COLUMNS)
-    table = KeyedTable(spark, output_folder(spark, table_path, "student_segments"), "student_id",
-                       ["received_at", "intake_id"])
+    table = KeyedTable(spark, output_folder(spark, table_path, "student_segments"), "student_id", ["received_at", "intake_id"])
     table.merge(updates)
     return table.read()
 

@@ -14,8 +14,9 @@ from cohortlens.functions.encoding import education_index, flag, income_index
 from cohortlens.functions.time import hours_between, utc_date
 from cohortlens.functions.validity import is_missing, problem_reasons
 from cohortlens.operators.features import featurize
-from cohortlens.plans.common import distinct_intake, intake, one_per_intake_id, published_model, records
+from cohortlens.plans.common import distinct_intake, intake, one_per_intake_id, records
 from cohortlens.schema import NUMERIC_COLUMNS, RECORD_COLUMNS, RECORD_NAMES
+from cohortlens.sources.models import published_stats
 from cohortlens.sources.schema_check import check_record_schema
 from cohortlens.session import output_folder
 from cohortlens.sources.sinks import write_parquet
@@ -111,19 +112,20 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.select(F.inline(rows))
 
 
-def _versions(df: DataFrame) -> DataFrame:
-    # Distinct rows over all record columns (null equals null, NaN equals NaN)
-    # with how often each occurs; repeats collapse before the shuffle.
-    return df.groupBy(*RECORD_NAMES).agg(F.count(F.lit(1)).alias("_n"))
+def _repeated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose ``student_id`` occurs on two or more of them.
+
+    Ids are counted alone, so only these few records are ever compared whole.
+    """
+    rows = records(spark, data_dir).select(*RECORD_NAMES).filter(F.col("student_id").isNotNull())
+    several = rows.groupBy("student_id").count().filter("count > 1").select("student_id")
+    return rows.join(several, "student_id", "left_semi")
 
 
 def duplicate_student_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """``student_id`` values on two or more records, with their number of distinct versions."""
-    per_id = (_versions(records(spark, data_dir))
-              .filter(F.col("student_id").isNotNull())
-              .groupBy("student_id")
-              .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")))
-    return per_id.filter(F.col("n_rows") >= 2)
+    versions = _repeated(spark, data_dir).groupBy(*RECORD_NAMES).agg(F.count(F.lit(1)).alias("_n"))
+    return versions.groupBy("student_id").agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
 
 
 def dedupe_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +139,7 @@ def schema_check_student_records(spark: SparkSession, data_dir: str) -> DataFram
     Jobs that read records call ``require_record_schema`` and fail on any
     row that is not ok.
     """
-    return check_record_schema(spark, records(spark, data_dir))
+    return check_record_schema(spark, read_table(spark, data_dir, "student_records"))
 
 
 def conflicting_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,12 +150,8 @@ def conflicting_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     ``NaN``); distinct values are then counted per column, null counting as
     one value.
     """
-    versions = _versions(records(spark, data_dir)).filter(F.col("student_id").isNotNull()).drop("_n")
-    multi = (versions.groupBy("student_id").agg(F.count(F.lit(1)).alias("nv"))
-             .filter(F.col("nv") >= 2).select("student_id"))
-    conflicted = versions.join(multi, "student_id", "left_semi")
     cols = [c for c in RECORD_NAMES if c != "student_id"]
-    pairs = conflicted.select("student_id", F.inline(F.array(*[
+    pairs = _repeated(spark, data_dir).select("student_id", F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
     ])))
     distinct_values = pairs.distinct()
@@ -201,8 +199,8 @@ def late_intake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_index_profile(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """Per department: records, mean wellbeing and background index (published bounds), extracurricular share."""
-    model = published_model(spark, data_dir, version)
-    feats, _ = featurize(records(spark, data_dir), model.bounds)
+    bounds, _ = published_stats(spark, data_dir, version)
+    feats, _ = featurize(records(spark, data_dir), bounds)
     return feats.groupBy("department").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(F.when(~is_missing("mental_score"), F.col("mental_score"))).alias("avg_mental_score"),

@@ -37,6 +37,14 @@ RECORD_COLUMNS: list[tuple[str, T.DataType]] = [
 RECORD_NAMES: list[str] = [name for name, _ in RECORD_COLUMNS]
 RECORD_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RECORD_COLUMNS])
 
+# The same columns as the header of a source CSV file names them.
+SOURCE_NAMES: list[str] = [
+    "Student_ID", "First_Name", "Last_Name", "Email", "Gender", "Age", "Department", "Attendance (%)",
+    "Midterm_Score", "Final_Score", "Assignments_Avg", "Quizzes_Avg", "Participation_Score", "Projects_Score",
+    "Total_Score", "Grade", "Study_Hours_per_Week", "Extracurricular_Activities", "Internet_Access_at_Home",
+    "Parent_Education_Level", "Family_Income_Level", "Stress_Level (1-10)", "Sleep_Hours_per_Night",
+]
+
 # Extra leading columns of an intake record (a delivered copy of a record).
 INTAKE_PREFIX: list[tuple[str, T.DataType]] = [
     ("intake_id", T.LongType()),
@@ -117,3 +125,5 @@ KMEANS_K = 3
 KMEANS_MAX_ITER = 20
 KMEANS_TOL = 1e-4
 KMEANS_SEED = 42
+# Starts tried for a fit that does not settle within its iterations.
+KMEANS_STARTS = 10

@@ -3,7 +3,7 @@
 from cohortlens.sources.models import SegmentModel, load_published_model, load_saved_model, save_model
 from cohortlens.sources.schema_check import check_record_schema, require_record_schema
 from cohortlens.sources.sinks import write_headerless_csv, write_parquet
-from cohortlens.sources.tables import read_parquet, read_records_csv, read_table, table_path
+from cohortlens.sources.tables import read_parquet, read_records, read_records_csv, read_table, table_path
 
 __all__ = [
     "SegmentModel",
@@ -11,6 +11,7 @@ __all__ = [
     "load_published_model",
     "load_saved_model",
     "read_parquet",
+    "read_records",
     "read_records_csv",
     "read_table",
     "require_record_schema",

@@ -7,9 +7,8 @@ features.  Published versions live in two tables, ``cluster_models`` and
 ``feature_stats``; a trained model is saved in the same two shapes (plus the
 MLlib k-means models), so both load the same way.
 
-Model tables are small and of fixed size, so the parameters of one version
-are collected to the driver and inlined as literals; the number of rows
-read is checked before collecting.
+A version has a handful of rows, so its parameters are collected to the
+driver and inlined as literals, however many versions the tables hold.
 """
 
 from __future__ import annotations
@@ -31,9 +30,6 @@ from cohortlens.schema import (
 )
 from cohortlens.sources.tables import table_path
 
-# Largest number of centroid or statistics rows one model version may hold.
-MAX_MODEL_ROWS = 4096
-
 Bounds = dict[str, tuple[float | None, float | None]]
 Scaler = dict[str, tuple[float, float]]
 
@@ -86,15 +82,8 @@ class SegmentModel:
         return self.centroids[BACKGROUND_MODEL]
 
 
-def _bounded_collect(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"{what} holds more than {MAX_MODEL_ROWS} rows")
-    return rows
-
-
 def latest_version(models: DataFrame) -> int:
-    """Greatest ``model_version`` of a centroid table."""
+    """Greatest ``model_version`` of a centroid or statistics table."""
     v = models.agg(F.max("model_version")).first()[0]
     if v is None:
         raise ValueError("the model table is empty")
@@ -103,10 +92,7 @@ def latest_version(models: DataFrame) -> int:
 
 def centroids_of(models: DataFrame, version: int) -> dict[str, list[list[float]]]:
     """Ordered centroids of every model name in ``version``."""
-    rows = _bounded_collect(
-        models.filter(F.col("model_version") == version).select("model_name", "centroid"),
-        "cluster_models",
-    )
+    rows = models.filter(F.col("model_version") == version).select("model_name", "centroid").collect()
     out: dict[str, list[list[float]]] = {}
     for r in rows:
         out.setdefault(r["model_name"], []).append(list(r["centroid"]))
@@ -114,7 +100,7 @@ def centroids_of(models: DataFrame, version: int) -> dict[str, list[list[float]]
 
 
 def stats_of(stats: DataFrame, version: int) -> tuple[Bounds, Scaler]:
-    rows = _bounded_collect(stats.filter(F.col("model_version") == version), "feature_stats")
+    rows = stats.filter(F.col("model_version") == version).collect()
     if not rows:
         raise ValueError(f"no feature statistics for model version {version}")
     bounds: Bounds = {}
@@ -126,24 +112,13 @@ def stats_of(stats: DataFrame, version: int) -> tuple[Bounds, Scaler]:
 
 
 def model_from_tables(models: DataFrame, stats: DataFrame | None, version: int | None = None) -> SegmentModel:
-    """Build the model of ``version`` (default the greatest) from the two tables.
-
-    Model tables hold a few rows per version, so each is read in one
-    bounded collect and the version is picked on the driver.
-    """
-    rows = _bounded_collect(models.select("model_name", "model_version", "centroid"), "cluster_models")
-    if not rows:
-        raise ValueError("the model table is empty")
-    v = max(int(r["model_version"]) for r in rows) if version is None else int(version)
-    cents: dict[str, list[list[float]]] = {}
-    for r in rows:
-        if int(r["model_version"]) == v:
-            cents.setdefault(r["model_name"], []).append(list(r["centroid"]))
+    """Build the model of ``version`` (default the greatest) from the two tables."""
+    v = latest_version(models) if version is None else int(version)
+    cents = centroids_of(models, v)
     if not cents:
         raise ValueError(f"no centroids for model version {v}")
     bounds, scaler = stats_of(stats, v) if stats is not None else ({}, {})
-    return SegmentModel(version=v, centroids={n: order_centroids(c) for n, c in cents.items()},
-                        bounds=bounds, scaler=scaler)
+    return SegmentModel(version=v, centroids=cents, bounds=bounds, scaler=scaler)
 
 
 def load_published_model(spark: SparkSession, data_dir: str, version: int | None = None,
@@ -154,6 +129,12 @@ def load_published_model(spark: SparkSession, data_dir: str, version: int | None
     return model_from_tables(models, stats, version)
 
 
+def published_stats(spark: SparkSession, data_dir: str, version: int | None = None) -> tuple[Bounds, Scaler]:
+    """Bounds and scaler statistics of a published version (default the greatest of ``feature_stats``)."""
+    stats = spark.read.parquet(table_path(data_dir, "feature_stats"))
+    return stats_of(stats, latest_version(stats) if version is None else version)
+
+
 def model_tables(spark: SparkSession, model: SegmentModel, version: int = 1,
                  trained_at: _dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """The two table shapes of ``model``: centroids and feature statistics."""
@@ -178,7 +159,7 @@ def model_tables(spark: SparkSession, model: SegmentModel, version: int = 1,
             spark.createDataFrame(stat_rows, STATS_SCHEMA))
 
 
-def save_model(spark: SparkSession, model: SegmentModel, path: str, version: int = 1,
+def save_model(spark: SparkSession, model: SegmentModel, path: str, version: int | None = None,
                kmeans_models: dict | None = None) -> None:
     """Save ``model`` under ``path``, replacing any model stored there.
 
@@ -186,7 +167,7 @@ def save_model(spark: SparkSession, model: SegmentModel, path: str, version: int
     ``cluster_index`` is the ordered id) and the bounds and scaler
     statistics; the fitted MLlib k-means models, if given, go beside them.
     """
-    cents, stats = model_tables(spark, model, version)
+    cents, stats = model_tables(spark, model, version or 1)
     cents.coalesce(1).write.mode("overwrite").parquet(f"{path}/centroids")
     stats.coalesce(1).write.mode("overwrite").parquet(f"{path}/feature_stats")
     for name, km in (kmeans_models or {}).items():

@@ -8,8 +8,9 @@ into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from cohortlens.schema import RECORD_SCHEMA
+from cohortlens.schema import RECORD_NAMES, RECORD_SCHEMA, SOURCE_NAMES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,16 +27,20 @@ def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def read_records_csv(spark: SparkSession, path: str, schema=RECORD_SCHEMA) -> DataFrame:
-    """Read raw records from CSV files with a header.
+def read_records_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw records from CSV files whose header has the source names or the cleaned ones.
 
     The schema is given rather than inferred (no extra pass over the
     files), and the header is checked against it, so a file whose columns
     are reordered or renamed fails instead of binding by position.
     """
-    return (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .schema(schema)
-        .csv(path)
-    )
+    header = spark.read.option("header", True).csv(path).columns
+    names = SOURCE_NAMES if header == SOURCE_NAMES else RECORD_NAMES
+    schema = T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, RECORD_SCHEMA.fields)])
+    rows = spark.read.option("header", True).option("enforceSchema", False).schema(schema).csv(path)
+    return rows.toDF(*RECORD_NAMES)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw records from a ``.csv`` file or folder, or else from Parquet."""
+    return read_records_csv(spark, path) if path.rstrip("/").lower().endswith(".csv") else spark.read.parquet(path)

@@ -10,10 +10,12 @@ safe to repeat: batch ``n`` always writes folder ``batch_id=n`` or snapshot
 ``v=n``, so a batch replayed after a failure rewrites its own output and
 nothing else.
 
-By default de-duplication keeps every ``intake_id`` seen, which is exact
-whatever the delay between a record and its copy; with ``dedupe_horizon``
-(such as ``"7 days"``) state is bounded to that span of ``received_at``
-instead.  For large state use the RocksDB state store provider.
+De-duplication keeps every ``intake_id`` seen, which is exact whatever the
+delay between a record and its copy, and whatever the order of the files.
+That state grows with the feed: use the RocksDB state store provider.
+
+A run keeps a copy of its model, so a later call that resumes it labels
+with the same one, whatever has been published since.
 """
 
 from __future__ import annotations
@@ -27,10 +29,11 @@ from pyspark.sql import types as T
 from cohortlens.functions.time import utc_date
 from cohortlens.functions.validity import problem_reasons
 from cohortlens.operators.upsert import KeyedTable
-from cohortlens.plans.common import label_with_model, output_columns, published_model
+from cohortlens.plans.common import chosen_model, label_with_model, output_columns
 from cohortlens.plans.predict import UPSERT_COLUMNS
 from cohortlens.schema import INTAKE_SCHEMA
 from cohortlens.session import fresh_run_dir
+from cohortlens.sources.models import SegmentModel, load_saved_model, save_model
 from cohortlens.sources.tables import table_path
 from cohortlens.plans.predict import PREDICT_SEGMENTS_SQL, UPSERT_STUDENT_SEGMENTS_SQL
 from cohortlens.plans.reference_sql import labelled as _labelled
@@ -49,8 +52,7 @@ def stream_source(source: str) -> tuple[str, str | None]:
     return source, None
 
 
-def intake_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                  dedupe_horizon: str | None = None) -> DataFrame:
+def intake_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of intake records from ``source`` with copies of an ``intake_id`` dropped."""
     folder, name_filter = stream_source(source)
     reader = spark.readStream.schema(INTAKE_SCHEMA)
@@ -58,10 +60,21 @@ def intake_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
         reader = reader.option("pathGlobFilter", name_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(folder)
-    if dedupe_horizon:
-        return df.withWatermark("received_at", dedupe_horizon).dropDuplicatesWithinWatermark(["intake_id"])
-    return df.dropDuplicates(["intake_id"])
+    return reader.parquet(folder).dropDuplicates(["intake_id"])
+
+
+def run_model(spark: SparkSession, run_dir: str, data_dir: str, version: int | None = None, model_path: str | None = None) -> SegmentModel:
+    """The model of a run: the copy in its folder, or, for a new run, the chosen one, which is copied there."""
+    try:
+        model = load_saved_model(spark, f"{run_dir}/model")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        model = chosen_model(spark, data_dir, version, model_path)
+        save_model(spark, model, f"{run_dir}/model", version=model.version)
+    if version is not None and version != model.version:
+        raise ValueError(f"the run in {run_dir} uses model version {model.version}, not {version}")
+    return model
 
 
 def _run(query_builder, checkpoint: str, trigger_once: bool = True):
@@ -90,7 +103,7 @@ def _read_batches(spark: SparkSession, folder: str, columns: list[str]) -> DataF
 
 def stream_predict_segments(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                             version: int | None = None, max_files_per_trigger: int | None = None,
-                            dedupe_horizon: str | None = None) -> DataFrame:
+                            model_path: str | None = None) -> DataFrame:
     """Label intake records as they arrive and append them to ``<run_dir>/predicted``.
 
     Unusable records go whole to ``<run_dir>/quarantine``.  Progress is
@@ -99,16 +112,18 @@ def stream_predict_segments(spark: SparkSession, data_dir: str, run_dir: str | N
     table, which equals the batch predict job's.
     """
     run_dir = (run_dir or fresh_run_dir(spark, "stream_predict_segments")).rstrip("/")
-    model = published_model(spark, data_dir, version)
-    stream = intake_stream(spark, table_path(data_dir, "intake_records"),
-                           max_files_per_trigger, dedupe_horizon)
+    model = run_model(spark, run_dir, data_dir, version, model_path)
+    stream = intake_stream(spark, table_path(data_dir, "intake_records"), max_files_per_trigger)
     out_cols = output_columns(["intake_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Both outputs come from one reading and de-duplication of the batch.
+        batch.persist()
         kept, rejected = label_with_model(batch, model)
         _write_batch(kept.select(*out_cols), f"{run_dir}/predicted", batch_id)
         _write_batch(rejected.select(*[f.name for f in INTAKE_SCHEMA.fields]),
                      f"{run_dir}/quarantine", batch_id)
+        batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(write), f"{run_dir}/checkpoint")
     out = _read_batches(spark, f"{run_dir}/predicted", out_cols)
@@ -124,12 +139,10 @@ def _empty_schema(spark: SparkSession, cols: list[str]):
 
 
 def stream_intake_quarantine(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                             max_files_per_trigger: int | None = None,
-                             dedupe_horizon: str | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Split unusable intake records, whole and with their reasons, into ``<run_dir>/quarantine``."""
     run_dir = (run_dir or fresh_run_dir(spark, "stream_intake_quarantine")).rstrip("/")
-    stream = intake_stream(spark, table_path(data_dir, "intake_records"),
-                           max_files_per_trigger, dedupe_horizon)
+    stream = intake_stream(spark, table_path(data_dir, "intake_records"), max_files_per_trigger)
     flagged = stream.withColumn("reasons", problem_reasons(student_id_code="missing_student_id"))
     bad = flagged.filter(F.size("reasons") > 0)
 
@@ -143,18 +156,16 @@ def stream_intake_quarantine(spark: SparkSession, data_dir: str, run_dir: str |
 
 
 def stream_upsert_student_segments(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                                   version: int | None = None,
-                                   max_files_per_trigger: int | None = None,
-                                   dedupe_horizon: str | None = None) -> DataFrame:
+                                   version: int | None = None, max_files_per_trigger: int | None = None,
+                                   model_path: str | None = None) -> DataFrame:
     """Keep ``<run_dir>/students`` at one current segment row per student as records arrive.
 
     Each micro-batch is merged into the keyed table (latest ``received_at``
     wins, ties to the greater ``intake_id``) as snapshot ``v=<batch id>``.
     """
     run_dir = (run_dir or fresh_run_dir(spark, "stream_upsert_student_segments")).rstrip("/")
-    model = published_model(spark, data_dir, version)
-    stream = intake_stream(spark, table_path(data_dir, "intake_records"),
-                           max_files_per_trigger, dedupe_horizon)
+    model = run_model(spark, run_dir, data_dir, version, model_path)
+    stream = intake_stream(spark, table_path(data_dir, "intake_records"), max_files_per_trigger)
     table = KeyedTable(spark, f"{run_dir}/students", "student_id", ["received_at", "intake_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -167,9 +178,8 @@ def stream_upsert_student_segments(spark: SparkSession, data_dir: str, run_dir:
 
 
 def stream_segment_counts_daily(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-                                version: int | None = None,
-                                max_files_per_trigger: int | None = None,
-                                dedupe_horizon: str | None = None) -> DataFrame:
+                                version: int | None = None, max_files_per_trigger: int | None = None,
+                                model_path: str | None = None) -> DataFrame:
     """Running count of labelled records per UTC day of submission and background segment.
 
     A streaming aggregation keeps one counter per (day, segment) in the
@@ -179,9 +189,8 @@ def stream_segment_counts_daily(spark: SparkSession, data_dir: str, run_dir: str
     greater count wins).
     """
     run_dir = (run_dir or fresh_run_dir(spark, "stream_segment_counts_daily")).rstrip("/")
-    model = published_model(spark, data_dir, version)
-    stream = intake_stream(spark, table_path(data_dir, "intake_records"),
-                           max_files_per_trigger, dedupe_horizon)
+    model = run_model(spark, run_dir, data_dir, version, model_path)
+    stream = intake_stream(spark, table_path(data_dir, "intake_records"), max_files_per_trigger)
     kept, _ = label_with_model(stream, model)
     counts = (kept.filter(F.col("submitted_at").isNotNull())
               .groupBy(utc_date("submitted_at").alias("day"), "background_cluster_label")
