@@ -186,7 +186,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     def pairs(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for _, tokens, first in _tokens(batch.column("text")):
             index = known.find(tokens)
-            np.add.at(total, known.previous(index, first) * DISHES + known.dish(index), np.float32(1))
+            np.add.at(total, known.previous(index, first) * DISHES + known.dish(index), 1.0)
 
     chances = np.log10(predictive(summed(training.select("text"), pairs, DISHES * DISHES).reshape(DISHES, DISHES))).astype(np.float32)
     # Behind the dish "any other word" each word has one table, as tables of equal rare words all but never repeat.

@@ -32,7 +32,7 @@ LEAST_SCORE = 0.5
 
 _random = np.random.Generator(np.random.PCG64(5))
 _PLACE = _random.integers(0, SIZE, WORDS + SHAPES)
-_SIGN = _random.choice(np.array([-1, 1], np.float32), WORDS + SHAPES)
+_SIGN = _random.choice([-1.0, 1.0], WORDS + SHAPES)
 _OWN = _random.standard_normal((WORDS + SHAPES, SIZE)).astype(np.float32) / SIZE**0.5
 
 #: Kind of a byte: capital, other letter, digit, or the sign itself.
@@ -67,7 +67,7 @@ def _add_neighbours(total: np.ndarray, batch: pa.RecordBatch) -> None:
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """Vectors of all tokens from every text of ``docs``: a table of fixed size."""
     near = summed(docs.select("text"), _add_neighbours, (WORDS + SHAPES) * SIZE).reshape(-1, SIZE)
-    return near / np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9) + _OWN
+    return (near / np.maximum(np.linalg.norm(near, axis=1, keepdims=True), 1e-9) + _OWN).astype(np.float32)
 
 
 def pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:

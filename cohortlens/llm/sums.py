@@ -20,15 +20,15 @@ def summed(df: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], cel
     task nor the caller ever holds more than one whole array.
     """
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.float32)
+        total = np.zeros(cells, np.float64)
         for batch in batches:
             add(total, batch)
         yield from _parts({i: total[at:at + _PART] for i, at in enumerate(range(0, cells, _PART))})
 
     parts = df.mapInArrow(fill, "part int, cells binary").repartition("part").mapInArrow(_add_parts, "part int, cells binary")
-    total = np.zeros(cells, np.float32)
+    total = np.zeros(cells, np.float64)
     for row in parts.toLocalIterator():
-        values = np.frombuffer(row["cells"], np.float32)
+        values = np.frombuffer(row["cells"], np.float64)
         total[row["part"] * _PART:row["part"] * _PART + len(values)] += values
     return total
 
@@ -43,7 +43,7 @@ def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for i, cells in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            values = np.frombuffer(cells.as_buffer(), np.float32)
+            values = np.frombuffer(cells.as_buffer(), np.float64)
             if i in totals:
                 totals[i] += values
             else:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are taken in pieces of about this many bytes, which bounds a task's memory.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _BYTE_VALUES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -46,7 +46,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 2 * CHUNK_BYTES)
+            size = max(n, CHUNK_BYTES)
             self.up, self.down = (np.cumprod(np.full(size, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
         return self.up, self.down
 

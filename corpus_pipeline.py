@@ -17,6 +17,11 @@ from cohortlens.llm.sharding import shard_documents
 from cohortlens.llm.tables import documents, written
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Pass texts to Python a few megabytes at a time; the default of 10,000 rows fills an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without those whose ids are in ``rejected``."""
     return docs.join(written(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
@@ -24,16 +29,19 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of low quality, as learned from the labels."""
+    _small_batches(spark)
     return good_documents(docs, fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _small_batches(spark)
     return _without(docs, near_duplicates(docs).filter("not kept"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark."""
+    _small_batches(spark)
     return _without(docs, find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).filter("contaminated"))
 
 
