@@ -536,3 +536,15 @@ SELECT model_name, count(*) AS n_rows,
   avg(CASE WHEN a IS NULL OR b IS NULL THEN 0.0 WHEN a = 0 AND b = 0 THEN 0.0
            ELSE (b - a) / greatest(a, b) END) AS silhouette
 FROM s GROUP BY model_name"""
+
+STUDENT_SEGMENT_HISTORY_SQL = _labelled() + """, steps AS (
+  SELECT *, coalesce(score_cluster = lag(score_cluster) OVER w AND background_cluster = lag(background_cluster) OVER w, false) AS same
+  FROM labelled WHERE student_id IS NOT NULL WINDOW w AS (PARTITION BY student_id ORDER BY received_at, intake_id)),
+periods AS (
+  SELECT *, CAST(count(*) FILTER (WHERE NOT same) OVER (PARTITION BY student_id ORDER BY received_at, intake_id) AS INTEGER) AS period FROM steps)
+SELECT student_id, period, min(received_at) AS valid_from,
+  lead(min(received_at)) OVER (PARTITION BY student_id ORDER BY period) AS valid_to,
+  any_value(score_cluster) AS score_cluster, any_value(background_cluster) AS background_cluster,
+  any_value(score_cluster_label) AS score_cluster_label, any_value(background_cluster_label) AS background_cluster_label,
+  count(*) AS n_records
+FROM periods GROUP BY student_id, period"""

@@ -38,3 +38,9 @@ def fresh_run_dir(spark: SparkSession, job: str) -> str:
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """``output`` if given, else a fresh folder for this run of ``job`` under the checkpoint root."""
     return output.rstrip("/") if output else fresh_run_dir(spark, job)
+
+
+def drop_own_table(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table that the calling run wrote itself in a folder of ``fresh_run_dir``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["student_records", "intake_records", "cluster_models", "feature_stats"]
+TABLES = ["student_records", "previous_student_records", "intake_records", "cluster_models", "feature_stats", "documents"]
 
 
 def duck(data_dir: str):

@@ -66,3 +66,48 @@ def test_predict_job_writes_output_and_quarantine(spark, odd_dir, scratch):
     # Writing again replaces the table rather than adding to it.
     again = P.predict_segments(spark, odd_dir, output_dir=scratch)
     assert again.count() == n_out
+
+
+def test_segment_history_matches_reference_sql(spark, odd_dir):
+    check_query(spark, odd_dir, P.student_segment_history, P.STUDENT_SEGMENT_HISTORY_SQL)
+
+
+def test_a_saved_model_gives_back_the_labels_of_its_training(spark, small_dir, scratch):
+    predicted = P.predict_with_trained_model(spark, small_dir, scratch)
+    trained = spark.read.parquet(f"{scratch}/train/labelled")
+    again = P.score_student_records(spark, small_dir, model_path=f"{scratch}/train/model")
+    assert sorted(map(str, again.collect())) == sorted(map(str, trained.collect()))
+    assert predicted.count() == P.predict_segments(spark, small_dir).count()
+
+
+def test_batch_bounds_need_no_stored_statistics_and_set_unusable_rows_aside(spark, small_dir, scratch):
+    for name in ("intake_records", "cluster_models"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{scratch}/in/{name}.parquet")
+    kept = P.predict_segments_batch_stats(spark, f"{scratch}/in", output_dir=f"{scratch}/out")
+    rejected = spark.read.parquet(f"{scratch}/out/quarantine")
+    ids = spark.read.parquet(f"{small_dir}/intake_records.parquet").select("intake_id").distinct().count()
+    assert kept.count() + rejected.count() == ids and rejected.count() > 0
+
+
+def test_an_empty_intake_gives_an_empty_student_table(spark, small_dir, scratch):
+    for name in ("intake_records", "cluster_models", "feature_stats"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        (table.limit(0) if name == "intake_records" else table).write.parquet(f"{scratch}/{name}.parquet")
+    assert P.upsert_student_segments(spark, scratch).count() == 0
+
+
+def test_silhouette_matches_all_pairs_on_a_few_rows(spark):
+    import numpy as np
+
+    from cohortlens.operators.silhouette import Clustering, mean_silhouettes
+    rng = np.random.default_rng(3)
+    x, ids = rng.normal(size=(40, 2)), rng.integers(0, 3, 40)
+    df = spark.createDataFrame([(float(a), float(b), int(c)) for (a, b), c in zip(x, ids)], "a double, b double, c int")
+    d = ((x[:, None] - x[None]) ** 2).sum(-1)
+    scores = []
+    for i in range(40):
+        own = ids == ids[i]
+        a = d[i][own].sum() / (own.sum() - 1)
+        b = min(d[i][ids == c].mean() for c in range(3) if c != ids[i])
+        scores.append((b - a) / max(a, b))
+    assert abs(mean_silhouettes(df, [Clustering("m", ["a", "b"], "c", 3)])["m"][1] - np.mean(scores)) < 1e-9

@@ -69,3 +69,29 @@ def test_clean_column_names_report(spark, small_dir):
     rows = FE.clean_column_names(spark, small_dir).collect()
     assert [r["position"] for r in rows] == list(range(1, 24))
     assert all(r["source_name"] == r["clean_name"] for r in rows)
+
+
+def test_feature_drift_matches_a_plain_computation(spark, small_dir):
+    import numpy as np
+
+    from cohortlens.sources.tables import read_table
+    interim = [FE.interim_features(read_table(spark, small_dir, t)).toPandas() for t in ("previous_student_records", "student_records")]
+    for r in FE.interim_feature_drift(spark, small_dir).collect():
+        a, b = (np.sort(t[r["feature"]].dropna().astype(float).round(9).values) for t in interim)
+        at = np.union1d(a, b)
+        gap = np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b)).max()
+        assert (r["n_before"], r["n_after"]) == (len(a), len(b)) and abs(r["max_gap"] - gap) < 1e-12
+        assert abs(r["mean_shift"] - (b.mean() - a.mean()) / a.std(ddof=1)) < 1e-6
+
+
+def test_running_totals_of_one_key_over_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from cohortlens.operators.running import running_totals
+    rows = running_totals(spark.range(5000).selectExpr("if(id % 50 = 0, id, -1) as k", "id as v"), ["k"], ["v"], {"n": F.lit(1), "s": F.col("v")}).collect()
+    hot = sorted((r["v"], r["n"], r["s"]) for r in rows if r["k"] == -1)
+    total = 0
+    for i, (v, n, s) in enumerate(hot):
+        total += v
+        assert (n, s) == (i + 1, total)
+    assert len(rows) == 5000 and all(r["n"] == 1 for r in rows if r["k"] != -1)

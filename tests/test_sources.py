@@ -22,6 +22,26 @@ def test_csv_records_round_trip_with_the_fixed_schema(spark, small_dir, scratch)
     assert back.filter(F.isnan("total_score")).count() == records.filter(F.isnan("total_score")).count()
 
 
+def test_source_csv_and_parquet_give_the_same_labels(spark, small_dir, scratch):
+    from cohortlens.plans.predict import score_student_records
+    from cohortlens.schema import SOURCE_NAMES
+    records = read_table(spark, small_dir, "student_records").filter("total_score > 60 and length(first_name) < 50")
+    records.write.parquet(f"{scratch}/records")
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    records.toDF(*SOURCE_NAMES).write.options(header=True, **keep).csv(f"{scratch}/records.csv")
+    labels = [sorted(map(tuple, score_student_records(spark, small_dir, source=f"{scratch}/{name}")
+                         .select("student_id", "total_score", "score_cluster", "background_cluster").collect()), key=repr)
+              for name in ("records", "records.csv")]
+    assert labels[0] == labels[1] and labels[0]
+
+
+def test_jobs_reject_records_with_a_moved_column(spark, small_dir, scratch):
+    from cohortlens.plans.common import records
+    read_table(spark, small_dir, "student_records").select(*reversed(RECORD_NAMES)).write.parquet(f"{scratch}/student_records.parquet")
+    with pytest.raises(ValueError):
+        records(spark, scratch)
+
+
 def test_csv_with_a_reordered_header_is_rejected(spark, small_dir, scratch):
     records = read_table(spark, small_dir, "student_records").select(*reversed(RECORD_NAMES))
     records.limit(5).write.option("header", True).csv(f"{scratch}/csv")

@@ -59,6 +59,19 @@ def test_stream_predict_resumes_without_loss_or_repeats(spark, feed, scratch):
     assert final.count() + quarantine.select("intake_id").distinct().count() == quarantine.count() + final.count()
 
 
+def test_a_late_file_is_labelled_by_the_model_the_run_began_with(spark, feed, scratch):
+    root, parts, odd_dir = feed
+    data, run = f"{scratch}/data", f"{scratch}/run"
+    shutil.copytree(root, data)
+    _deliver(data, parts, range(4, 8))
+    S.stream_predict_segments(spark, data, run_dir=run, version=1)
+    _deliver(data, parts, range(4))
+    final = S.stream_predict_segments(spark, data, run_dir=run)
+    assert _rows(final) == _rows(P.predict_segments(spark, odd_dir, version=1))
+    with pytest.raises(ValueError):
+        S.stream_predict_segments(spark, data, run_dir=run, version=2)
+
+
 def test_stream_quarantine_equals_batch(spark, feed, scratch):
     root, parts, odd_dir = feed
     data = f"{scratch}/data"

@@ -47,9 +47,9 @@ def _check_fit_laws(rows, features, centroids):
 
 def test_train_job_laws_on_odd_rows(spark, odd_dir):
     labelled = T.train_segments(spark, odd_dir)
-    kept, _, _ = T.training_rows(spark, odd_dir)
+    kept = T.prepare_training(spark, odd_dir).vectors
     fits = T.fit_segment_models(kept)
-    rows = kept.select(*BACKGROUND_FEATURES, "total_score").collect()
+    rows = kept.collect()
     assert labelled.count() == len(rows)
     _check_fit_laws(rows, SCORE_FEATURES, fits["score_cluster"].centroids)
     _check_fit_laws(rows, BACKGROUND_FEATURES, fits["background_cluster"].centroids)
@@ -62,7 +62,7 @@ def test_train_job_laws_on_odd_rows(spark, odd_dir):
 
 
 def test_fit_reports_sizes_sum_to_rows_and_centroids_ascend(spark, small_dir):
-    kept, _, _ = T.training_rows(spark, small_dir)
+    kept = T.prepare_training(spark, small_dir).vectors
     n = kept.count()
     for query in (T.fit_score_kmeans, T.fit_background_kmeans, T.fit_background_kmeans_scaled):
         rows = sorted(query(spark, small_dir).collect(), key=lambda r: r["cluster_id"])
@@ -74,17 +74,18 @@ def test_fit_reports_sizes_sum_to_rows_and_centroids_ascend(spark, small_dir):
 
 def test_crosstab_cells_sum_to_kept_rows(spark, small_dir):
     cross = T.segment_crosstab(spark, small_dir).collect()
-    kept, _, _ = T.training_rows(spark, small_dir)
+    kept = T.prepare_training(spark, small_dir).vectors
     assert sum(r["0"] + r["1"] + r["2"] for r in cross) == kept.count()
 
 
-def test_k_sweep_cost_matches_recomputed_cost(spark, small_dir):
-    sweep = {r["k"]: r for r in T.kmeans_k_sweep(spark, small_dir, ks=range(2, 5)).collect()}
-    assert sorted(sweep) == [2, 3, 4]
-    kept, _, _ = T.training_rows(spark, small_dir)
-    fit = fit_kmeans(kept, BACKGROUND_FEATURES, k=3)
-    assert sweep[3]["n_clusters"] == 3
-    assert sweep[3]["cost"] == pytest.approx(kmeans_cost(kept, BACKGROUND_FEATURES, fit.centroids), rel=1e-9)
+def test_every_fit_of_the_k_sweep_has_settled(spark, mid_dir):
+    kept = T.prepare_training(spark, mid_dir).vectors
+    rows = kept.collect()
+    for r in T.kmeans_k_sweep(spark, mid_dir, ks=range(4, 7)).collect():
+        fit = fit_kmeans(kept, BACKGROUND_FEATURES, k=r["k"], require_k=False)
+        _check_fit_laws(rows, BACKGROUND_FEATURES, fit.centroids)
+        assert r["n_clusters"] == r["k"]
+        assert r["cost"] == pytest.approx(kmeans_cost(kept, BACKGROUND_FEATURES, fit.centroids), rel=1e-6)
 
 
 def test_train_job_writes_every_output_and_the_model_round_trips(spark, small_dir, scratch):
@@ -97,8 +98,10 @@ def test_train_job_writes_every_output_and_the_model_round_trips(spark, small_di
     assert [r[0] for r in crosstab] == ["0", "1", "2"]
     assert sum(int(r[1]) + int(r[2]) + int(r[3]) for r in crosstab) == n
     model = load_saved_model(spark, f"{scratch}/model")
+    saved = {r[0] for r in spark.read.parquet(f"{scratch}/model/centroids").select("training_rows").collect()}
+    assert saved == {n}
     from cohortlens.operators.segments import assign_segments
-    kept, _, _ = T.training_rows(spark, small_dir)
+    kept = T.prepare_training(spark, small_dir).vectors
     again = assign_segments(kept, model).groupBy("score_cluster", "background_cluster").count()
     first = out.groupBy("score_cluster", "background_cluster").count()
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
@@ -111,3 +114,24 @@ def test_fit_vs_published_lists_every_ordered_centroid(spark, small_dir):
     rows = T.fit_vs_published_centroids(spark, small_dir).collect()
     assert sorted((r["model_name"], r["cluster_id"]) for r in rows) == sorted(
         [(m, i) for m in ("score_cluster", "background_cluster") for i in range(3)])
+
+
+def test_a_published_refit_becomes_the_default_version(spark, small_dir, scratch):
+    from cohortlens.plans import predict as P
+    old = spark.read.parquet(f"{small_dir}/cluster_models.parquet")
+    new = T.publish_model_version(spark, small_dir, scratch)
+    assert new.exceptAll(old).count() == 6 and old.exceptAll(new).count() == 0
+    assert new.select("centroid_id").distinct().count() == new.count()
+    stats = spark.read.parquet(f"{scratch}/feature_stats.parquet")
+    assert stats.count() == spark.read.parquet(f"{small_dir}/feature_stats.parquet").count() + 4
+    labelled = P.score_student_records(spark, small_dir, published_dir=scratch)
+    trained = T.train_segments(spark, small_dir)
+    assert sorted(map(str, labelled.collect())) == sorted(map(str, trained.collect()))
+
+
+def test_any_number_of_model_versions_loads(spark, small_dir, scratch):
+    from cohortlens.sources.models import load_published_model
+    for name in ("cluster_models", "feature_stats"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet").filter("model_version = 1").drop("model_version")
+        table.crossJoin(spark.range(1, 3001).selectExpr("cast(id as int) as model_version")).write.parquet(f"{scratch}/{name}.parquet")
+    assert load_published_model(spark, scratch).version == 3000
