@@ -1,33 +1,30 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-A word is drawn in the restaurant of the word before it.  There are restaurants for the
-``DISHES`` most frequent words and one for all others; all share one parent, which backs off to
-equal chances.  They serve the same frequent words and the dish "any other word", behind which
-lies one more Pitman-Yor restaurant with the whole vocabulary.  How customers sit is sampled by
-Gibbs sweeps, and the predictive probabilities are averaged over the samples.
-
-The counts come from all training texts.  Their size is bounded where every task needs them: the
-restaurants' counts are one square matrix, and only the ``KNOWN`` most frequent words are held in
-memory.  The counts of all other words are joined; none of those is frequent enough to be a hot key.
+Every word has a restaurant, in which the word after it is drawn.  All restaurants share one parent
+over the whole vocabulary, which backs off to equal chances; words never seen share one place in it.
+How customers sit is sampled by Gibbs sweeps, and the predictive probabilities are averaged over
+the samples.
+
+The counts of all pairs of words, the tables and the parent's chances are Spark tables that grow with the
+training texts.  A pair seen once always has one table, so only repeated pairs are seated anew in
+each sweep.  What belongs to the ``KNOWN`` most frequent words is also held in memory, which spares
+most pairs a join and keeps hot keys out of the joins of all others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.sums import summed
 from cohortlens.llm.tables import documents, written
-from cohortlens.llm.words import WHITESPACE, chunks, split
+from cohortlens.llm.words import WHITESPACE, chunks, mix, split
 
-#: Words with a restaurant of their own, the end of a text among them, and the rest as one.
-DISHES = 1024
-#: Bound on the words whose counts every task holds: 4 MB.
+#: Bound on the words, and on the pairs of them, whose values every task holds.
 KNOWN = 1 << 18
 #: Stands for the end of a text.
 END = np.uint64(1)
@@ -73,38 +70,51 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """The most frequent words, sorted by hash, with counts and dishes, and totals over all words."""
+    """The most frequent words, sorted by hash, with counts, and totals over all words."""
 
     words: np.ndarray
     counts: np.ndarray
-    dishes: np.ndarray
     tokens: int
     types: int
-    rare_tokens: int
-    rare_types: int
-    rare_discount: float
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """Index of each token, -1 if it is not among the frequent words."""
-        if not len(self.words):
-            return np.full(len(tokens), -1)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, at, -1)
+        return _find(self.words, tokens)
 
-    def dish(self, index: np.ndarray) -> np.ndarray:
-        """Dish of each index of ``find``: ``DISHES - 1`` stands for every other word."""
-        return np.append(self.dishes, DISHES - 1)[index]
+    def code(self, tokens: np.ndarray) -> np.ndarray:
+        """A short number for each frequent word, and the hash of any other."""
+        index = self.find(tokens)
+        return np.where(index >= 0, index, tokens.view(np.int64))
 
-    def previous(self, index: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The restaurant of each token: the dish before it; a text starts after an end."""
-        dish = self.dish(index)
-        before = np.roll(dish, 1)
-        before[first[:-1]] = self.dish(self.find(np.array([END])))[0]
-        return before
+    def has(self, code: Column) -> Column:
+        """Whether a code stands for a frequent word."""
+        return (code >= 0) & (code < len(self.words))
 
+    def pairs(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """``_tokens`` with the codes of the word before each token and of the token; a text starts after an end."""
+        end = self.code(np.array([END]))[0]
+        for at, tokens, first in _tokens(texts):
+            word = self.code(tokens)
+            previous = np.roll(word, 1)
+            previous[first[:-1]] = end
+            yield at, tokens, first, previous, word
 
-def vocabulary(counts: DataFrame) -> Vocabulary:
-    """Pick the frequent words from a table of counts without sorting it."""
+
+def _find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Index of each wanted value in a sorted array, -1 if it is missing."""
+    if not len(values):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return np.where(values[at] == wanted, at, -1)
+
+
+def _key(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for a pair of codes."""
+    return mix(mix(previous.view(np.uint64)) + word.view(np.uint64)).view(np.int64)
+
+
+def _frequent(counts: DataFrame) -> tuple[Column, list]:
+    """A condition for at most ``KNOWN`` most frequent rows, found without a sort, and the sizes of all rows."""
     size = F.floor(F.log2("count") * 8)
     sizes = sorted(counts.groupBy(size.alias("size")).agg(F.count("*").alias("types"), F.sum("count").alias("tokens")).collect(), reverse=True)
     least, held = None, 0
@@ -113,18 +123,39 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
         if held > KNOWN:
             break
         least = row["size"]
-    frequent = counts.filter(size >= least).collect() if least is not None else []
-    words = np.array([r["word"] for r in frequent], np.int64).view(np.uint64)
-    amounts = np.array([r["count"] for r in frequent], np.int64)
+    return size >= least if least is not None else F.lit(False), sizes
+
+
+def vocabulary(counts: DataFrame) -> Vocabulary:
+    """Pick the frequent words from a table of counts."""
+    frequent, sizes = _frequent(counts)
+    table = counts.filter(frequent).toArrow()
+    words, amounts = table["word"].to_numpy().view(np.uint64), table["count"].to_numpy()
     order = np.argsort(words)
-    words, amounts = words[order], amounts[order]
-    dishes = np.full(len(words), DISHES - 1)
-    top = np.lexsort((words, -amounts, words != END))[:DISHES - 1]
-    dishes[top] = np.arange(len(top))
-    tokens, types = sum(r["tokens"] for r in sizes), sum(r["types"] for r in sizes)
-    once = counts.agg(F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
-    discount = once[0] / max(1, once[0] + 2 * once[1])
-    return Vocabulary(words, amounts, dishes, tokens, types, tokens - int(amounts[top].sum()), types - len(top), min(0.95, max(0.05, discount)))
+    return Vocabulary(words[order], amounts[order], sum(r["tokens"] for r in sizes), sum(r["types"] for r in sizes))
+
+
+def pair_counts(docs: DataFrame, known: Vocabulary) -> DataFrame:
+    """How often each word (``word``) follows each other (``previous``), both as codes."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def added() -> pa.RecordBatch:
+            previous, word = (np.concatenate(x) for x in zip(*held, strict=True))
+            _, at, counts = np.unique(_key(previous, word), return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(previous[at]), pa.array(word[at]), pa.array(counts)], ["previous", "word", "count"])
+
+        for batch in batches:
+            for _, _, _, previous, word in known.pairs(batch.column("text")):
+                held.append((previous, word))
+                size += len(word)
+                if size > GATHERED:
+                    yield added()
+                    held, size = [], 0
+        if held:
+            yield added()
+
+    return docs.select("text").mapInArrow(count, "previous bigint, word bigint, count bigint").groupBy("previous", "word").agg(F.sum("count").alias("count"))
 
 
 def seat(customers: np.ndarray, open_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -147,28 +178,105 @@ def seat(customers: np.ndarray, open_table: np.ndarray, discount: float, random:
     return tables
 
 
-def predictive(counts: np.ndarray, seed: int = 9) -> np.ndarray:
-    """Probability of each dish (column) in each restaurant (row), averaged over Gibbs samples."""
-    random = np.random.Generator(np.random.PCG64(seed))
-    size = len(counts)
-    ones, twos = (counts == 1).sum(), (counts == 2).sum()
-    discount = min(0.95, max(0.05, ones / max(1, ones + 2 * twos)))
-    row, column = np.nonzero(counts)
-    customers, total = counts[row, column].astype(np.float64), counts.sum(1, dtype=np.float64)
-    tables, parent = np.ones(len(row)), np.full(size, 1 / size)
-    mean = np.zeros((size, size))
+def _discount(counts: DataFrame, column: str) -> float:
+    """The usual estimate of a discount from how many counts are one and two."""
+    ones, twos = counts.agg(F.count_if(F.col(column) == 1), F.count_if(F.col(column) == 2)).first()
+    return min(0.95, max(0.05, ones / max(1, ones + 2 * twos)))
+
+
+def _random(sweep: int, *columns: np.ndarray) -> np.random.Generator:
+    """Random numbers that depend only on the sweep and the rows at hand."""
+    return np.random.Generator(np.random.PCG64([sweep, *(int(mix(c.view(np.uint64)).sum()) for c in columns)]))
+
+
+def _sent(pairs: DataFrame, **tables: Column) -> DataFrame:
+    """Sums of table counts by word: ``room_*`` in its restaurant, ``sent_*`` over the restaurants that serve it."""
+    zero = F.lit(0)
+    rooms = pairs.select(F.col("previous").alias("word"), *(x for k, v in tables.items() for x in (v.alias(f"room_{k}"), zero.alias(f"sent_{k}"))))
+    dishes = pairs.select("word", *(x for k, v in tables.items() for x in (zero.alias(f"room_{k}"), v.alias(f"sent_{k}"))))
+    names = [f"{side}_{k}" for k in tables for side in ("room", "sent")]
+    return rooms.union(dishes).groupBy("word").agg(*(F.sum(n).cast("double").alias(n) for n in names))
+
+
+def _with_words(pairs: DataFrame, words: DataFrame, known: Vocabulary, act: Callable[..., list[np.ndarray]], schema: str) -> DataFrame:
+    """Columns made by ``act`` from those of ``pairs``, the tables in the restaurant and the parent's chance of the word."""
+    top = words.filter(known.has(F.col("word"))).select("word", "room", "chance").toArrow()
+    held = np.zeros((2, len(known.words)))
+    held[:, top["word"].to_numpy()] = top["room"].to_numpy(), top["chance"].to_numpy()
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {n: batch.column(n).to_numpy(zero_copy_only=False).copy() for n in batch.schema.names}
+            for values, of, name in zip(held, ("previous", "word"), ("room", "chance"), strict=True):
+                at = np.flatnonzero((columns[of] >= 0) & (columns[of] < len(values)))
+                columns[name][at] = values[columns[of][at]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in act(**columns)], names)
+
+    if known.types == len(known.words):
+        return pairs.withColumns({n: F.lit(0.0) for n in ("room", "chance")}).mapInArrow(run, schema)
+    both = known.has(F.col("previous")) & known.has(F.col("word"))
+    rare = words.filter(~known.has(F.col("word")))
+    far = pairs.filter(~both)
+    for of, name in (("previous", "room"), ("word", "chance")):
+        # Frequent words find nothing here; a key of the pair spreads them over the tasks.
+        key = F.when(known.has(F.col(of)), F.xxhash64("previous", "word")).otherwise(F.col(of))
+        far = far.withColumn("key", key).join(rare.select(F.col("word").alias("key"), name), "key", "left").drop("key")
+    far = far.withColumns({n: F.coalesce(n, F.lit(0.0)) for n in ("room", "chance")})
+    near = pairs.filter(both).withColumns({n: F.lit(0.0) for n in ("room", "chance")})
+    return near.union(far.select(near.columns)).mapInArrow(run, schema)
+
+
+def fit(training: DataFrame, counts: DataFrame, known: Vocabulary) -> tuple[DataFrame, DataFrame, float]:
+    """Sample the seating of all texts of ``training``.
+
+    Returns the words (``word`` as code, ``count``, ``room``: tables in its restaurant, ``chance``:
+    the parent's), the pairs (``previous``, ``word``, ``count``, ``tables``) and the discount, all
+    averaged over the samples.
+    """
+    pairs = written(pair_counts(training, known), "pairs")
+    discount = _discount(pairs, "count")
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(known.code(batch.column(0).to_numpy().view(np.uint64))), batch.column(1)], ["word", "count"])
+
+    start = _sent(pairs, all=F.lit(1), once=(F.col("count") == 1).cast("int"))
+    words = written(counts.select("word", "count").mapInArrow(coded, "word bigint, count bigint").join(start, "word").select(
+        "word", "count", "room_once", "sent_once", F.col("room_all").alias("room"), F.col("sent_all").alias("sent"), F.lit(1.0).alias("above"),
+        F.lit(0.0).alias("rooms"), F.lit(0.0).alias("chances")), "words")
+    above = _discount(words, "sent")
+    seated = pairs.filter("count > 1").withColumn("tables", F.lit(0.0)).withColumn("total", F.lit(0.0))
+
+    def with_chance(table: DataFrame) -> tuple[DataFrame, float]:
+        sent, tables = (x or 0.0 for x in table.agg(F.sum("sent"), F.sum("above")).first())
+        share = (STRENGTH + above * tables) / (known.types + 1)
+        return table.withColumn("chance", (F.col("sent") - above * F.col("above") + share) / (STRENGTH + sent)), share
+
+    words, share = with_chance(words)
     for sweep in range(SWEEPS):
-        in_room = np.bincount(row, tables, size)
-        tables = seat(customers, (STRENGTH + discount * in_room[row]) * parent[column], discount, random)
-        in_room = np.bincount(row, tables, size)
-        sent = np.bincount(column, tables, size)
-        above = seat(sent, np.full(size, (STRENGTH + discount * (sent > 0).sum()) / size), discount, random)
-        parent = (sent - discount * above + (STRENGTH + discount * above.sum()) / size) / (STRENGTH + sent.sum())
-        if sweep >= BURN_IN:
-            chance = np.outer(STRENGTH + discount * in_room, parent)
-            chance[row, column] += customers - discount * tables
-            mean += chance / (STRENGTH + total)[:, None]
-    return mean / (SWEEPS - BURN_IN)
+        kept = float(sweep >= BURN_IN)
+
+        def sit(previous, word, count, tables, total, room, chance, sweep=sweep, kept=kept):
+            tables = seat(count.astype(np.float64), (STRENGTH + discount * room) * chance, discount, _random(sweep, previous, word))
+            return [previous, word, count, tables, total + kept * tables]
+
+        def sit_above(batches: Iterator[pa.RecordBatch], sweep=sweep, share=share) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sent = batch.column("sent").to_numpy()
+                tables = seat(sent, np.full(len(sent), share), above, _random(sweep, batch.column("word").to_numpy()))
+                yield batch.set_column(batch.schema.get_field_index("above"), "above", pa.array(tables))
+
+        seated = written(_with_words(seated, words, known, sit, "previous bigint, word bigint, count bigint, tables double, total double"), "seated")
+        new = words.join(_sent(seated, new=F.col("tables")), "word", "left").withColumns({
+            side: F.col(f"{side}_once") + F.coalesce(f"{side}_new", F.lit(0.0)) for side in ("room", "sent")})
+        new = new.withColumn("rooms", F.col("rooms") + kept * F.col("room")).drop("room_new", "sent_new", "chance")
+        words, share = with_chance(written(new.mapInArrow(sit_above, new.schema), "words"))
+        words = words.withColumn("chances", F.col("chances") + kept * F.col("chance"))
+    samples = SWEEPS - BURN_IN
+    words = words.select("word", "count", (F.col("rooms") / samples).alias("room"), (F.col("chances") / samples).alias("chance"))
+    once = pairs.filter("count = 1").withColumn("tables", F.lit(1.0))
+    return words, once.union(seated.select("previous", "word", "count", (F.col("total") / samples).alias("tables"))), discount
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -182,45 +290,51 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = written(word_counts(training), "word-counts")
     known = vocabulary(counts)
-
-    def pairs(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        for _, tokens, first in _tokens(batch.column("text")):
-            index = known.find(tokens)
-            np.add.at(total, known.previous(index, first) * DISHES + known.dish(index), 1.0)
-
-    chances = np.log10(predictive(summed(training.select("text"), pairs, DISHES * DISHES).reshape(DISHES, DISHES))).astype(np.float32)
-    # Behind the dish "any other word" each word has one table, as tables of equal rare words all but never repeat.
-    spare = (STRENGTH + known.rare_discount * known.rare_types) / (known.rare_types + 1)
-    rare_total = STRENGTH + known.rare_tokens
-    rare = np.log10((known.counts - known.rare_discount + spare) / rare_total)
-    rare[known.dishes < DISHES - 1] = 0
-    base = np.log10(known.counts + 1.0)
+    words, pairs, discount = fit(training, counts, known)
+    words = written(words, "words")
+    # The chance of a pair never seen is that of backing off from the first word times the parent's of the second.
+    # Both words of a pair run through all tokens of a text, so each token counts once for each.
+    backed = F.log10((STRENGTH + discount * F.col("room")) / (STRENGTH + F.col("count")) * F.col("chance"))
+    words = words.withColumn("log", backed)
+    unseen = float(np.log10(max(1e-300, 1 - (words.agg(F.sum("chance")).first()[0] or 0.0))))
+
+    def gain(previous, word, count, tables, room, chance):
+        return [_key(previous, word), count, np.log10(1 + (count - discount * tables) / ((STRENGTH + discount * room) * chance)).astype(np.float32)]
+
+    gains = written(_with_words(pairs, words, known, gain, "pair bigint, count bigint, gain float"), "gains")
+    frequent = gains.filter(_frequent(gains)[0]).toArrow().sort_by("pair")
+    top, top_gain = frequent["pair"].to_numpy(), np.append(frequent["gain"].to_numpy().astype(np.float64), 0)
+    held = words.filter(known.has(F.col("word"))).select("word", "log").toArrow()
+    logs = np.zeros(len(known.words) + 1)
+    logs[held["word"].to_numpy()] = held["log"].to_numpy()
+    base = np.append(np.log10(known.counts + 1.0), 0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, tokens, first in _tokens(batch.column("text")):
-                index = known.find(tokens)
+            for at, tokens, first, previous, word in known.pairs(batch.column("text")):
+                index, pair = known.find(tokens), _key(previous, word)
+                place = _find(top, pair)
                 found, begin = index >= 0, first[:-1]
-                logs = chances[known.previous(index, first), known.dish(index)].astype(np.float64)
-                sums = [np.add.reduceat(x, begin) for x in (found.astype(np.int64), np.append(base, 0)[index], logs + np.append(rare, 0)[index])]
-                edges = np.append(0, np.cumsum(~found))[first].astype(np.int32)
-                rest = pa.ListArray.from_arrays(pa.array(edges), pa.array(tokens[~found].view(np.int64)))
+                sums = [np.add.reduceat(x, begin) for x in (found.astype(np.int64), base[index], logs[index] + top_gain[place])]
+                rest = [pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(left))[first].astype(np.int32)), pa.array(values[left]))
+                        for left, values in ((~found, word), (place < 0, pair))]
                 yield pa.RecordBatch.from_arrays([batch.column(c).slice(at, len(begin)) for c in ("row", "doc_id")]
-                                                 + [pa.array(np.diff(first)), *map(pa.array, sums), rest],
-                                                 ["row", "doc_id", "n_tokens", "found", "base", "logs", "rest"])
+                                                 + [pa.array(np.diff(first)), *map(pa.array, sums), *rest],
+                                                 ["row", "doc_id", "n_tokens", "found", "base", "logs", "rest", "pairs"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    scored = written(rows.mapInArrow(score, "row bigint, doc_id bigint, n_tokens bigint, found bigint, base double, logs double, rest array<bigint>"), "scores")
-    count = F.coalesce("count", F.lit(0))
+    scored = written(rows.mapInArrow(score, "row bigint, doc_id bigint, n_tokens bigint, found bigint, base double, logs double, "
+                                            "rest array<bigint>, pairs array<bigint>"), "scores")
     seen = F.col("count").isNotNull()
-    rest = (scored.select("row", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-        F.count_if(seen).alias("more"), F.sum(F.log10(count + 1)).alias("more_base"),
-        F.sum(F.log10((F.when(seen, count - known.rare_discount).otherwise(0.0) + spare) / float(rare_total))).alias("more_logs")))
+    rest = (scored.select("row", F.explode("rest").alias("word")).join(words.select("word", "count", "log"), "word", "left").groupBy("row").agg(
+        F.count_if(seen).alias("more"), F.sum(F.log10(F.coalesce("count", F.lit(0)) + 1)).alias("more_base"),
+        F.sum(F.coalesce("log", F.lit(unseen))).alias("more_logs")))
+    gained = scored.select("row", F.explode("pairs").alias("pair")).join(gains, "pair").groupBy("row").agg(F.sum("gain").alias("gain"))
     zero = F.lit(0.0)
-    return scored.drop("rest").join(rest, "row", "left").select(
+    return scored.drop("rest", "pairs").join(rest, "row", "left").join(gained, "row", "left").select(
         "doc_id", "n_tokens", (F.col("found") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(known.tokens).cast("bigint").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", zero) - F.col("n_tokens") * float(np.log10(known.tokens + known.types + 1))).alias("base_score"),
-        (F.col("logs") + F.coalesce("more_logs", zero)).alias("score"))
+        (F.col("logs") + F.coalesce("more_logs", zero) + F.coalesce("gain", zero)).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

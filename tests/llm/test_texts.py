@@ -7,13 +7,12 @@ import math
 import random
 import re
 
-import numpy as np
 import pytest
 
 from cohortlens.llm import language_model as L
 from cohortlens.llm import secrets as S
 from cohortlens.llm.decontamination import find_passages
-from cohortlens.llm.language_model import END, predictive, score_texts
+from cohortlens.llm.language_model import END, fit, score_texts, vocabulary, word_counts
 
 
 def lower(text: str | None) -> str:
@@ -124,12 +123,34 @@ def test_base_scores_match_brute_force_and_the_model_is_better(spark, mid_dir, m
     assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
 
 
-def test_restaurants_serve_probabilities():
-    counts = np.random.default_rng(2).poisson(0.5, (50, 50)) * np.arange(50)
-    counts[3] = 0
-    chance = predictive(counts)
-    assert np.allclose(chance.sum(1), 1) and (chance > 0).all()
-    assert chance[7, 49] > chance[7, 1]
+@pytest.mark.parametrize("known", [1 << 18, 40])
+def test_restaurants_serve_probabilities(spark, monkeypatch, known):
+    monkeypatch.setattr(L, "KNOWN", known)
+    rng = random.Random(2)
+    docs = spark.createDataFrame([(" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(200)),) for _ in range(30)], "text string")
+    counts = word_counts(docs).localCheckpoint()
+    words, pairs, discount = fit(docs, counts, vocabulary(counts))
+    words = {r["word"]: r for r in words.collect()}
+    assert len(words) == counts.count()
+    unseen = 1 - sum(r["chance"] for r in words.values())
+    assert 0 < unseen < min(r["chance"] for r in words.values())
+    served = collections.defaultdict(list)
+    for r in pairs.collect():
+        assert 1 <= r["tables"] <= r["count"]
+        served[r["previous"]].append(r)
+    for word, r in words.items():
+        backed = L.STRENGTH + discount * r["room"]
+        assert sum(p["count"] for p in served[word]) == r["count"]
+        assert math.isclose(backed + sum(p["count"] - discount * p["tables"] for p in served[word]), L.STRENGTH + r["count"])
+
+
+def test_pairs_of_rare_words_are_learned(spark):
+    """Which word follows is certain for each of 3,000 equally rare words."""
+    texts = [(i, f"a{i} b{i}") for i in range(3000)]
+    swapped = [(i + 3000, f"a{i} b{(i + 1) % 3000}") for i in range(3000)]
+    training = spark.createDataFrame(texts * 3, "doc_id int, text string")
+    scores = {r["doc_id"]: r["score"] for r in score_texts(spark.createDataFrame(texts + swapped, "doc_id int, text string"), training).collect()}
+    assert min(scores[i] - scores[i + 3000] for i in range(3000)) > 1
 
 
 def test_scores_of_odd_rows(odd_docs, no_docs):
