@@ -1,14 +1,15 @@
 """Assign documents to shards of equal size while linked documents stay together.
 
-Balanced label propagation: every document starts in a shard drawn by its id.  In each round a
-group of linked documents counts the shards its members are in, and members elsewhere move to the
-most common one as far as that shard has room.  At last all documents are lined up by shard and
-the line is cut into equal parts, so counts differ by at most one; documents without links lie at
-the ends of each shard, so that the cuts fall on them.
+Groups of linked documents go first and may use a shard's whole even share.  Large ones are packed
+one by one, the largest first; one that fits nowhere is spread over as few shards as it needs.
+Small ones draw a shard in proportion to the room left.  Unlinked documents, and what
+overfills a shard, then fill the gaps, so counts differ by at most one.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,9 +17,8 @@ from pyspark.sql.window import Window
 from cohortlens.llm.tables import documents, written
 
 SHARDS = 40
-ROUNDS = 4
-#: Room of a shard while labels move, relative to an even share.
-SLACK = 1.25
+#: A group is packed by itself if it takes more than one part in so many of a shard, which bounds their number.
+PARTS = 20
 
 
 def _draw(*by: Column) -> Column:
@@ -26,25 +26,40 @@ def _draw(*by: Column) -> Column:
     return F.pmod(F.xxhash64(*by), F.lit(1 << 40)) / float(1 << 40)
 
 
-def _step(linked: DataFrame, loose: dict[int, int], shards: int, turn: int, room: float) -> DataFrame:
-    """One round: groups vote, members move while the shard they choose has room."""
-    votes = linked.groupBy("link", "shard").count()
-    choice = votes.groupBy("link").agg(
-        F.max(F.struct("count", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("top"),
-        F.sum("count").alias("members")).select("link", F.col("top.shard").alias("to"), "members",
-                                               (F.col("members") - F.col("top.count")).alias("movers"))
-    load = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
-    wanted = {r["to"]: r["movers"] for r in choice.groupBy("to").agg(F.sum("movers").alias("movers")).collect()}
-    free = [max(0.0, room - load.get(s, 0) - loose.get(s, 0)) for s in range(shards)]
-    share = F.lit([min(1.0, free[s] / max(1, wanted.get(s, 0))) for s in range(shards)])
-    # A small group moves as one; one that could overfill a shard moves member by member.
-    ticket = F.when(F.col("members") < room / 20, _draw(F.col("link"), F.lit(turn))).otherwise(
-        _draw(F.col("link"), F.col("id"), F.lit(turn)))
-    return linked.join(choice.select("link", "to", "members"), "link").withColumn(
-        "shard", F.when(ticket < F.get(share, F.col("to")), F.col("to")).otherwise(F.col("shard"))).select(*linked.columns)
+def pack(sizes: list[int], free: list[int]) -> list[list[tuple[int, int]]]:
+    """Shards and numbers of members for each group, the largest first; takes the room from ``free``."""
+    packed = []
+    for size in sizes:
+        pieces = []
+        while size:
+            fitting = [s for s, room in enumerate(free) if room >= size]
+            to = min(fitting, key=free.__getitem__) if fitting else max(range(len(free)), key=free.__getitem__)
+            taken = min(size, free[to])
+            pieces.append((to, taken))
+            free[to] -= taken
+            size -= taken
+        packed.append(pieces)
+    return packed
+
+
+def _ranked(rows: DataFrame, *line: str) -> DataFrame:
+    """``rows`` with their gapless ``rank`` in the order of ``line``."""
+    lined = written(rows.repartitionByRange(*line).sortWithinPartitions(*line).withColumn("at", F.monotonically_increasing_id()), "shards")
+    part = F.shiftright("at", 33)
+    parts = lined.groupBy(part.alias("part")).count()
+    before = parts.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
+    return lined.withColumn("part", part).join(F.broadcast(before), "part").withColumn(
+        "rank", F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)).drop("part", "at", "before")
+
 
+def _place(at: Column, room: list[int]) -> tuple[Column, Column]:
+    """The shard in which the ``at``-th place lies if shards have so much room, and the number of places before it."""
+    ends = list(accumulate(room))
+    shard = F.least(F.size(F.filter(F.lit(ends), lambda end: end <= at)), F.lit(len(room) - 1))
+    return shard, F.get(F.lit([0, *ends]), shard)
 
-def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+
+def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS) -> DataFrame:
     """Give every row of ``docs`` a ``shard`` (0 to ``shards`` - 1) and a gapless ``slot`` in it.
 
     ``docs`` needs a ``doc_id``; keep it narrow, as all its columns are carried along.  Rows with
@@ -52,30 +67,38 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS, rounds:
     give or take one.  Repeated rows count each; an empty table gives an empty result.  Columns
     named ``shard`` or ``slot`` are replaced.
     """
-    start = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(shards)).cast("int")
     rows = docs.select(F.struct(*(c for c in docs.columns if c not in ("shard", "slot"))).alias("doc"), F.col("doc_id").alias("id"),
-                       F.coalesce(link, F.xxhash64("doc_id", F.lit(5))).alias("link"), start.alias("shard"))
-    repeated = rows.groupBy("link").count().filter("count > 1").select("link", F.lit(True).alias("many"))
-    rows = written(rows.join(repeated, "link", "left").withColumn("link", F.when(F.col("many"), F.col("link")))
-                   .select(*rows.columns), "shards")
-    loose = rows.filter("link is null")
-    linked = rows.filter("link is not null")
-    alone = {r["shard"]: r["count"] for r in loose.groupBy("shard").count().collect()}
+                       F.coalesce(link, F.xxhash64("doc_id", F.lit(5))).alias("link"))
+    groups = written(rows.groupBy("link").count().filter("count > 1").select("link", (-F.col("count")).alias("order")), "groups")
+    rows = written(rows.join(groups, "link", "left"), "shards")
     total = rows.count()
-    for turn in range(rounds):
-        linked = written(_step(linked, alone, shards, turn, SLACK * total / shards), "shards")
-
-    place = F.when(F.col("link").isNotNull(), 1).otherwise(F.pmod(F.xxhash64("id"), F.lit(2)) * 2)
-    line = ["shard", "place", "link", "id"]
-    lined = written(loose.union(linked).withColumn("place", place).repartitionByRange(*line).sortWithinPartitions(*line)
-                    .withColumn("at", F.monotonically_increasing_id()), "shards")
-    part = F.shiftright("at", 33)
-    parts = lined.groupBy(part.alias("part")).count()
-    before = parts.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
-    rank = F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)
-    ranked = lined.withColumn("part", part).join(F.broadcast(before), "part").withColumns({"rank": rank, "total": F.lit(total)})
-    ranked = ranked.withColumn("shard", F.expr(f"rank * {shards} div total").cast("int"))
-    return ranked.select("doc.*", "shard", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}").alias("slot"))
+    quota = [(s + 1) * total // shards - s * total // shards for s in range(shards)]
+
+    large = groups.filter(-F.col("order") * PARTS * shards > total).orderBy("order", "link").collect()
+    free, at, pieces = quota.copy(), 0, []
+    for group, packed in zip(large, pack([-g["order"] for g in large], free), strict=True):
+        for shard, size in packed:
+            pieces.append((group["link"], at, at + size, shard))
+            at += size
+    places = rows.sparkSession.createDataFrame(pieces, "piece_of long, start long, end long, to int")
+    # Large groups head the line in the order in which they were packed.
+    linked = _ranked(rows.filter("order is not null"), "order", "link", "id")
+    drawn, _ = _place(F.floor(_draw(F.col("link")) * sum(free)), free)
+    linked = linked.join(F.broadcast(places), F.expr("link = piece_of and rank >= start and rank < end"), "left").select(
+        "doc", "id", "link", "order", F.coalesce("to", drawn).alias("shard"))
+
+    # The largest groups of a shard come first, so that small ones are cut where it overfills.
+    linked = _ranked(linked, "shard", "order", "link", "id")
+    load = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
+    load = [load.get(s, 0) for s in range(shards)]
+    slot = F.col("rank") - F.get(F.lit([0, *accumulate(load)]), F.col("shard"))
+    linked = linked.withColumn("slot", slot).withColumn("stays", F.col("slot") < F.get(F.lit(quota), F.col("shard")))
+    held = [min(n, q) for n, q in zip(load, quota, strict=True)]
+    rest = _ranked(linked.filter("not stays").select("doc", "id", "link", "order").union(
+        rows.filter("order is null").select("doc", "id", "link", "order")), "order", "link", "id")
+    shard, before = _place(F.col("rank"), [q - h for q, h in zip(quota, held, strict=True)])
+    rest = rest.select("doc", shard.alias("shard"), (F.col("rank") - before + F.get(F.lit(held), shard)).alias("slot"))
+    return linked.filter("stays").select("doc", "shard", "slot").union(rest).select("doc.*", "shard", F.col("slot").cast("long").alias("slot"))
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:

@@ -59,6 +59,20 @@ def test_shards_are_even_and_keep_links_together(spark):
     assert sum(n == 1 for n in small) / len(small) > 0.9
 
 
+def test_large_groups_take_as_few_shards_as_they_need(spark):
+    """Shards of 1,000: groups of 900, 600 and 400 stay whole, one of 2,500 needs three shards."""
+    docs = spark.range(10_000).selectExpr("id as doc_id", "case when id < 2500 then 1 when id < 3400 then 2 when id < 4000 then 3 "
+                                                          "when id < 4400 then 4 when id < 9000 then 5 + id div 4 end as link")
+    rows = balanced_shards(docs, F.col("link"), 10).collect()
+    check_shards(rows, 10)
+    where = collections.defaultdict(set)
+    for r in rows:
+        where[r["link"]].add(r["shard"])
+    assert [len(where[link]) for link in (1, 2, 3, 4)] == [3, 1, 1, 1]
+    small = [len(s) for link, s in where.items() if link and link > 4]
+    assert sum(n == 1 for n in small) / len(small) > 0.95
+
+
 def test_sharding_odd_rows(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         check_shards(shard_documents(docs, 4).collect(), 4)
