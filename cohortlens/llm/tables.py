@@ -67,3 +67,19 @@ def marked_in(df: DataFrame, hashes: Column, bits: int, tested: Column) -> Colum
     page = F.get(bitmap, F.floor(bit / _PAGE_BITS).cast("int"))
     byte = F.substring(page, F.floor(bit % _PAGE_BITS / 8).cast("int") + 1, F.lit(1))
     return F.coalesce(F.getbit(F.conv(F.hex(byte), 16, 10).cast("bigint"), (bit % 8).cast("int")) == 1, F.lit(False))
+
+
+#: Keys that own more than one row in so many are joined apart from the others; there can't be more of them.
+HOT_PARTS = 1000
+
+
+def join_unique(rows: DataFrame, values: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner join of ``rows`` with ``values``, which has one row per ``key`` and its number of ``rows`` in ``size``.
+
+    A key may own any share of the rows: the few largest, at most ``HOT_PARTS``, go to every task,
+    so that no task gets all rows of one.  Both tables are read more than once.
+    """
+    least = (values.agg(F.sum(size)).first()[0] or 0) / HOT_PARTS
+    hot = F.broadcast(values.filter(F.col(size) > least))
+    return rows.join(hot, key).unionByName(
+        rows.join(hot.select(key), key, "left_anti").join(values.filter(F.col(size) <= least), key))

@@ -85,6 +85,16 @@ def chunks(texts: pa.Array | pa.ChunkedArray, limit: int = CHUNK_BYTES,
         at = end
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to the next one, without those that the mask ``skipped`` marks."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    up, down = _powers.upto(len(data))
+    values = np.where(skipped, np.uint64(0), _BYTE_VALUES[data])
+    values *= up[:len(data)]
+    return mix(np.add.reduceat(values, starts) * down[starts])
+
+
 def split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Words:
     """Words between ``separators`` of the texts in ``data``; equal words have equal hashes."""
     n = len(data)
@@ -100,11 +110,7 @@ def split(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Word
     last = offsets[1:][offsets[1:] > offsets[:-1]] - 1
     end[last] = inside[last]
     starts, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
-    up, down = _powers.upto(n)
-    values = np.where(separators, np.uint64(0), _BYTE_VALUES)[data]
-    values *= up[:n]
-    hashes = mix(np.add.reduceat(values, starts) * down[starts]) if len(starts) else np.zeros(0, np.uint64)
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends)
+    return Words(span_hashes(data, starts, ~inside), np.searchsorted(starts, offsets), starts, ends)
 
 
 def beginnings(data: np.ndarray, words: Words, lengths: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
