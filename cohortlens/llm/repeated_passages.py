@@ -6,7 +6,8 @@ is looked up in all blocks that can hold something of it.  Each document is then
 factor goes on as long as its next run is indexed for the same source.  Where one factor ends and
 the next begins, the runs across the boundary have been looked up as well, so no passage is lost.
 
-Two filters keep the index small.  A text that equals an earlier one is a single factor.  And each run is
+Two filters keep the index small.  A text that equals an earlier one is a single factor; a bitmap of all other
+texts keeps such copies out, and lets in a few, which changes no result.  And each run is
 known by its anchor, the ``GRAM``-word run with the smallest hash in it: an anchor that only one document has
 rules out all runs around it.
 """
@@ -25,7 +26,7 @@ from cohortlens.llm.words import WHITESPACE, chunks, runs, split
 
 WINDOW = 13
 GRAM = 6
-#: The bitmap of repeated anchors has about 16 bits for each, and at most 64 MB; beyond that it spares less.
+#: A bitmap has about 16 bits for each value, and at most 64 MB; beyond that it spares less.
 LEAST_BITS, MOST_BITS = 15, 29
 #: Anchors gathered in a task before their counts are passed on.
 GATHERED = 1 << 21
@@ -51,8 +52,24 @@ def _anchored(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np
         yield at, owner, place, runs(words.hashes, WINDOW)[begin], anchor
 
 
-def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents each anchor occurs, added up over as many texts as memory allows."""
+def _bitmap(values: DataFrame) -> bytes:
+    """A bitmap of a written one-column table of hashes, sized by its number of rows."""
+    return hash_bitmap(values, F.col(values.columns[0]), min(MOST_BITS, max(LEAST_BITS, (16 * values.count()).bit_length())))
+
+
+def _unlike(batch: pa.RecordBatch, originals: bytes) -> pa.RecordBatch:
+    """The rows of a batch that may be the first of their text."""
+    return batch.filter(pa.array(maybe_in(originals, batch.column("tag").to_numpy())))
+
+
+def _count_anchors(originals: bytes):
+    """Mapper from texts to the number of documents in which each anchor occurs, added up over as many texts as memory allows."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _counted(_unlike(batch, originals) for batch in batches)
+    return read
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
 
     def counted() -> pa.RecordBatch:
@@ -78,10 +95,11 @@ def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield counted()
 
 
-def _runs(repeated: bytes):
+def _runs(originals: bytes, repeated: bytes):
     """Mapper from texts to their runs whose anchor may be repeated."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = _unlike(batch, originals)
             docs, keys = (batch.column(c).to_numpy() for c in ("doc", "key"))
             for at, owner, place, run, anchor in _anchored(batch.column("text")):
                 hit = maybe_in(repeated, anchor)
@@ -111,7 +129,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = text.as_buffer().to_pybytes().split() if text.is_valid else []
             if original is not None:
                 found = [(0, len(words), original)] if len(words) >= WINDOW else []
-            elif hits.is_valid:
+            elif hits.is_valid and len(hits):
                 at, source = (hits.values.field(i).to_numpy() for i in (0, 1))
                 order = np.argsort(at)
                 found = list(zip(*(x.tolist() for x in _parse(at[order], source[order])), strict=True))
@@ -145,20 +163,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Positions carry a checksum of the text, which tells rows with the same id apart.
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("doc"), text.alias("text"),
                        F.md5(text.cast("binary")).alias("digest"), F.shiftleft(F.crc32(text.cast("binary")), 31).alias("key"))
-    copies = written(rows.groupBy("digest").agg(F.min("doc").alias("original"), F.max("doc").alias("last")).filter("original < last"), "copies")
-    rows = rows.join(copies.select("digest", "original"), "digest", "left").withColumn("original", F.expr("if(original < doc, original, null)"))
-    unlike = rows.filter("original is null")
+    narrow = written(rows.select("doc", "key", "digest"), "texts")
+    texts = narrow.groupBy("digest").agg(F.min("doc").alias("original"), F.max("doc").alias("last"), F.count("*").alias("size"))
+    originals = _bitmap(written(texts.select(F.xxhash64(F.col("original").alias("doc"), "digest").alias("tag")), "originals"))
+    copies = join_unique(narrow, written(texts.filter("original < last").drop("last"), "copies"), "digest", "size").filter("original < doc")
 
-    anchors = written(unlike.select("text").mapInArrow(_count_anchors, "anchor bigint, docs bigint")
+    tagged = rows.select("doc", "key", "text", F.xxhash64("doc", "digest").alias("tag"))
+    anchors = written(tagged.select("text", "tag").mapInArrow(_count_anchors(originals), "anchor bigint, docs bigint")
                       .groupBy("anchor").agg(F.sum("docs").alias("docs")).filter("docs > 1").select("anchor"), "anchors")
-    bits = min(MOST_BITS, max(LEAST_BITS, (16 * anchors.count()).bit_length()))
-    found = written(unlike.select("doc", "key", "text").mapInArrow(_runs(hash_bitmap(anchors, F.col("anchor"), bits)), "doc bigint, at bigint, run bigint"), "runs")
+    found = written(tagged.mapInArrow(_runs(originals, _bitmap(anchors)), "doc bigint, at bigint, run bigint"), "runs")
     index = written(found.groupBy("run").agg(F.min("doc").alias("source"), F.max("doc").alias("last"), F.count("*").alias("size"))
                     .filter("source < last").drop("last"), "index")
     place = F.struct(F.expr("at & 2147483647").alias("at"), "source")
-    hits = (join_unique(found, index, "run", "size").filter("source < doc")
-            .groupBy("doc", F.expr("at - (at & 2147483647)").alias("key")).agg(F.collect_list(place).alias("hits")))
-    return rows.join(hits, ["doc", "key"], "left").select("doc_id", "text", "original", "hits").mapInArrow(
+    hits = join_unique(found, index, "run", "size").filter("source < doc").select(
+        "doc", F.expr("at - (at & 2147483647)").alias("key"), place.alias("hit"), F.lit(None).cast("bigint").alias("original"))
+    copied = copies.select("doc", "key", F.lit(None).cast(hits.schema["hit"].dataType).alias("hit"), "original").distinct()
+    # A copy that got into the index has hits as well, which its original outweighs.
+    marks = hits.union(copied).groupBy("doc", "key").agg(F.collect_list("hit").alias("hits"), F.min("original").alias("original"))
+    return rows.join(marks, ["doc", "key"], "left").select("doc_id", "text", "original", "hits").mapInArrow(
         _cut, f"doc_id bigint, n_words bigint, n_removed bigint, kept_text string, factors {FACTORS}")
 
 

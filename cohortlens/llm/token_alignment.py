@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from cohortlens.llm.words import chunks, span_hashes
 #: Texts are tokenized in pieces of about this many bytes.
 PIECE_BYTES = 1 << 22
 #: Distinct pieces of text that a task remembers, and how many of them it tokenizes as one text.
-REMEMBERED, TOGETHER = 400_000, 500
+REMEMBERED, TOGETHER = 600_000, 500
 #: Bound on the pairs of tokens whose counts every task holds; the others are joined.
 KNOWN = 1 << 21
 
@@ -109,6 +110,7 @@ class Aligner:
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.vocab_size())]
         self.lengths = [np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes)]
+        self.numbers = [str(i) for i in range(max(map(len, (self.a_bytes, self.b_bytes))))]
         crossing = re.compile(r"\S ")
         self.cuttable = not any(crossing.search(x.decode("utf-8", "replace")) for x in self.a_bytes + self.b_bytes)
         self.clear()
@@ -124,12 +126,13 @@ class Aligner:
         for text, a, b in zip(texts, self.a.encode_batch(texts, add_special_tokens=False), spans, strict=True):
             data = text.encode()
             chars = np.append(np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80), len(data))
-            ids, at = np.array(a.ids, np.int64), chars[np.array(a.offsets, np.int64).reshape(-1, 2)]
-            # The model puts the first space there itself, so its spans begin after it.
-            own = np.array([(p.id, p.begin + 1, p.end + 1) for p in b.pieces], np.int64).reshape(-1, 3)
-            own[:1, 1] = 0
+            ids, at = np.array(a.ids, np.int64), chars[np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a)).reshape(-1, 2)]
+            # The model puts the first space there itself, so its spans end one byte later; each begins where the last one ends.
+            own = [(p.id, p.end) for p in b.pieces]
+            own = np.fromiter(chain.from_iterable(own), np.int64, 2 * len(own)).reshape(-1, 2)
+            end = own[:, 1] + 1
             yield (data, (ids, _ends(at[:, 0], at[:, 1], self.lengths[0][ids])),
-                   (own[:, 0], _ends(own[:, 1], own[:, 2], self.lengths[1][own[:, 0]])))
+                   (own[:, 0], _ends(np.concatenate([[0], end[:-1]]), end, self.lengths[1][own[:, 0]])))
 
     def align(self, pieces: list[str]) -> Aligned:
         """Align pieces that each begin with a space."""
@@ -145,12 +148,13 @@ class Aligner:
                     fine &= [b"".join([table[t] for t in ids[x:y].tolist()]) == p
                              for x, y, p in zip(last[:-1], last[1:], own, strict=True)]
             # Between two neighbouring ends lies exactly one overlap of a token of each side.
-            cut = np.union1d(a_end, b_end)
+            cut = np.sort(np.concatenate([a_end, b_end]))
+            twice = cut[1:] == cut[:-1]
+            both, cut = cut[1:][twice], cut[np.append(True, ~twice)]
             pair = [ids[np.minimum(np.searchsorted(x, cut), len(ids) - 1)] for ids, x in ((a, a_end), (b, b_end))]
-            both = np.intersect1d(a_end, b_end)
-            sides = [[str(t) for t in ids.tolist()] for ids in (a, b)]
+            sides = [[self.numbers[t] for t in ids.tolist()] for ids in (a, b)]
             at = [np.concatenate([[0], np.searchsorted(x, both, "right")]).tolist() for x in (a_end, b_end)]
-            text = [",".join(sides[0][p:q]) + "|" + ",".join(sides[1][r:s])
+            text = [f"{sides[0][p]}|{sides[1][r]}" if q - p == s - r == 1 else ",".join(sides[0][p:q]) + "|" + ",".join(sides[1][r:s])
                     for p, q, r, s in zip(at[0][:-1], at[0][1:], at[1][:-1], at[1][1:], strict=True)]
             group_upto, link_upto = (np.concatenate([[0], np.searchsorted(x, end, "right")]) for x in (both, cut))
             counts.append(np.diff([*upto, group_upto, link_upto]).T)
@@ -185,12 +189,13 @@ def _links(byte_level: bytes, pieces: bytes):
                 texts = len(offsets) - 1
                 cut = _cuts(data, offsets) if aligner.cuttable else np.zeros(len(data), bool)
                 filled = offsets[:-1][offsets[1:] > offsets[:-1]]
-                start = np.union1d(filled, np.flatnonzero(cut) + 1)
+                start = np.sort(np.concatenate([filled, np.flatnonzero(cut) + 1]))
                 end = np.append(start[1:], len(data))
                 end -= cut[end - 1] if len(start) else 0
                 hashes, one, which = np.unique(span_hashes(data, start, cut), return_index=True, return_inverse=True)
+                first_byte, last_byte = start[one].tolist(), end[one].tolist()
                 whole = data.tobytes()
-                place = aligner.remembered(hashes, lambda i: " " + whole[start[one[i]]:end[one[i]]].decode())[which]
+                place = aligner.remembered(hashes, lambda i: " " + whole[first_byte[i]:last_byte[i]].decode())[which]
                 held, first = aligner.held, np.searchsorted(start, offsets)
                 bad = np.diff(np.concatenate([[0], np.cumsum(~held.good[place])])[first]) > 0
                 sums = np.diff(np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(held.counts[place], 0)])[first], axis=0)
