@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.features import featurize, usable_for_segments
 from cohortlens.operators.segments import assign_segments
 from cohortlens.schema import RECORD_NAMES
-from cohortlens.sources.models import SegmentModel, load_published_model, load_saved_model
+from cohortlens.sources.models import SegmentModel, latest_release, load_published_model, load_saved_model
 from cohortlens.sources.schema_check import require_record_schema
 from cohortlens.sources.tables import read_records, read_table
 
@@ -56,7 +56,9 @@ def published_model(spark: SparkSession, data_dir: str, version: int | None = No
 def chosen_model(spark: SparkSession, data_dir: str, version: int | None, model_path: str | None,
                  published_dir: str | None = None) -> SegmentModel:
     """The model that a train job saved at ``model_path``, or else a version published in ``published_dir`` or the data folder."""
-    return load_saved_model(spark, model_path) if model_path else published_model(spark, published_dir or data_dir, version)
+    if model_path:
+        return load_saved_model(spark, model_path)
+    return published_model(spark, (latest_release(spark, published_dir) or published_dir) if published_dir else data_dir, version)
 
 
 def label_with_model(df: DataFrame, model: SegmentModel, bounds=None,

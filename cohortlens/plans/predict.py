@@ -10,7 +10,7 @@ table instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.distance import add_nearest
@@ -18,7 +18,7 @@ from cohortlens.functions.indices import background_score
 from cohortlens.functions.validity import is_missing
 from cohortlens.functions.time import utc_month
 from cohortlens.operators.crosstab import cluster_crosstab
-from cohortlens.operators.features import collect_bounds, encode_categories, featurize
+from cohortlens.operators.features import collect_bounds, encode_categories, featurize, usable_for_segments
 from cohortlens.operators.segments import assign_model
 from cohortlens.operators.silhouette import Clustering, mean_silhouettes
 from cohortlens.operators.upsert import KeyedTable
@@ -45,7 +45,7 @@ from cohortlens.schema import (
 )
 from cohortlens.session import output_folder
 from cohortlens.sources.models import load_published_model, model_from_tables
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_delivery, read_table
 from cohortlens.sources.sinks import read_crosstab, write_headerless_csv, write_parquet
 from cohortlens.plans.reference_sql import (
     DISTINCT_INTAKE as _DI,
@@ -87,6 +87,20 @@ def _write_predicted(labelled: DataFrame, rejected: DataFrame, output_dir: str)
     return labelled.sparkSession.read.parquet(f"{output_dir}/predicted")
 
 
+def predict_delivery(spark: SparkSession, data_dir: str, path: str, version: int | None = None, output_dir: str | None = None) -> DataFrame:
+    """Label a delivery of raw records in CSV files with a published model version.
+
+    Returns one row per usable record, repeats kept: the 23 columns, both ids and labels, as written to
+    ``<output_dir>/predicted``.  Unusable records go to ``quarantine`` and lines that don't fit the columns
+    or their types to ``malformed``.
+    """
+    rows, malformed = read_delivery(spark, path)
+    kept, rejected = label_with_model(rows, published_model(spark, data_dir, version))
+    out = output_folder(spark, output_dir, "predict_delivery")
+    write_parquet(malformed, f"{out}/malformed")
+    return _write_predicted(kept.select(*output_columns()), rejected.select(*RECORD_NAMES), out)
+
+
 def predict_with_trained_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on the student records, then label the intake with the model just saved.
 
@@ -327,6 +341,69 @@ def model_version_agreement(spark: SparkSession, data_dir: str, version_a: int |
     return pairs.groupBy("model_name", "cluster_a", "cluster_b").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def relabel_after_release(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """Intake records whose segment is no longer the one they were given on arrival.
+
+    On arrival the version trained last before ``received_at`` applied, now it is ``version`` (default
+    the newest).  All labellings are columns of one projection over the intake.
+    """
+    models, stats = (read_table(spark, data_dir, name) for name in ("cluster_models", "feature_stats"))
+    trained = models.groupBy("model_version").agg(F.unix_micros(F.max("trained_at")).alias("at")).orderBy("at", "model_version").collect()
+    if version is None:
+        version = max((r["model_version"] for r in trained), default=None)
+    rows, _ = featurize(intake(spark, data_dir), model_from_tables(models, stats, version).bounds)
+    rows = rows.filter(usable_for_segments())
+    then = F.lit(None).cast("int")
+    for r in trained:
+        then = F.when(F.unix_micros("received_at") >= r["at"], r["model_version"]).otherwise(then)
+    rows = rows.withColumn("version_then", then).filter("version_then is not null")
+    clusters = {}
+    for v in sorted({version, *(r["model_version"] for r in trained)}):
+        model = model_from_tables(models, stats, v)
+        rows = rows.withColumn("background_score", background_score(model.bounds))
+        clusters[v] = []
+        for name in (SCORE_MODEL, BACKGROUND_MODEL):
+            clusters[v].append(f"{name}_{v}")
+            rows = add_nearest(rows, MODEL_FEATURES[name], model.centroids[name], clusters[v][-1])
+    names = []
+    for i, name in enumerate((SCORE_MODEL, BACKGROUND_MODEL)):
+        rows = rows.withColumns({f"{name}_then": F.coalesce(*[F.when(F.col("version_then") == v, F.col(c[i])) for v, c in clusters.items()]),
+                                 f"{name}_now": F.col(clusters[version][i])})
+        names.append(name)
+    changed = rows.filter(" or ".join(f"{n}_then <> {n}_now" for n in names))
+    return one_per_intake_id(changed.select("intake_id", "student_id", "received_at", "version_then", *[f"{n}_then" for n in names], *[f"{n}_now" for n in names]))
+
+
+def segment_association(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
+    """How strongly background segments go with score segments, overall and in each department.
+
+    Nine rows per group, one for each pair of segments: its rows, those expected if the two had nothing to
+    do with each other, their ratio, and the group's Cramér's V.  One aggregate counts all pairs of a department.
+    """
+    kept, _ = label_with_model(records(spark, data_dir), published_model(spark, data_dir, version))
+    ids = range(len(MODEL_LABELS[SCORE_MODEL]))
+    pairs = [(s, b) for s in ids for b in range(len(MODEL_LABELS[BACKGROUND_MODEL]))]
+    cells = {p: f"n_{p[0]}_{p[1]}" for p in pairs}
+    departments = kept.groupBy("department").agg(*[F.count_if((F.col(SCORE_MODEL) == s) & (F.col(BACKGROUND_MODEL) == b)).alias(c) for (s, b), c in cells.items()])
+    whole = departments.agg(*[F.sum(c).alias(c) for c in cells.values()]).filter("n_0_0 is not null")
+    groups = whole.select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("department"), *cells.values()).union(
+        departments.select(F.lit("department"), "department", *cells.values()))
+
+    def total(keep) -> Column:
+        return sum((F.col(c) for p, c in cells.items() if keep(p)), F.lit(0)).cast("double")
+
+    groups = groups.withColumns({"n": total(lambda p: True), **{f"s{i}": total(lambda p, i=i: p[0] == i) for i in ids},
+                                 **{f"b{i}": total(lambda p, i=i: p[1] == i) for i in ids}})
+    expected = {p: F.col(f"s{p[0]}") * F.col(f"b{p[1]}") / F.col("n") for p in pairs}
+    differing = sum((F.when(e > 0, (F.col(cells[p]) - e) * (F.col(cells[p]) - e) / e).otherwise(0.0) for p, e in expected.items()), F.lit(0.0))
+    occurring = F.least(*[sum(((F.col(f"{side}{i}") > 0).cast("int") for i in ids), F.lit(0)) for side in "sb"])
+    groups = groups.withColumn("association", F.when(occurring > 1, F.least(F.lit(1.0), F.sqrt(differing / (F.col("n") * (occurring - 1))))))
+    return groups.select("scope", "department", "association", F.inline(F.array(*[
+        F.struct(F.lit(p[0]).alias(SCORE_MODEL), F.lit(p[1]).alias(BACKGROUND_MODEL), F.col(cells[p]).alias("n_rows"), e.alias("expected"),
+                 F.try_divide(F.col(cells[p]).cast("double"), e).alias("ratio")) for p, e in expected.items()]))).select(
+        "scope", "department", SCORE_MODEL, BACKGROUND_MODEL, "n_rows", "expected", "ratio", "association")
+
+
 def score_student_records(spark: SparkSession, data_dir: str, version: int | None = None, output_dir: str | None = None,
                           model_path: str | None = None, published_dir: str | None = None, source: str | None = None) -> DataFrame:
     """Label student records, one by one, with a model and its stored bounds.

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.functions.encoding import education_index, flag, income_index
 from cohortlens.functions.time import hours_between, utc_date
 from cohortlens.functions.validity import is_missing, problem_reasons
 from cohortlens.operators.features import featurize
 from cohortlens.plans.common import distinct_intake, intake, one_per_intake_id, records
-from cohortlens.schema import NUMERIC_COLUMNS, RECORD_COLUMNS, RECORD_NAMES
+from cohortlens.schema import NUMERIC_COLUMNS, RECORD_COLUMNS, RECORD_NAMES, RECORD_SCHEMA
 from cohortlens.sources.models import published_stats
 from cohortlens.sources.schema_check import check_record_schema
 from cohortlens.session import output_folder
@@ -146,13 +147,14 @@ def conflicting_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """For students with differing record versions, the columns whose values disagree.
 
     Versions are unpivoted to ``(student_id, column_name, value)`` with the
-    value as text (the text form of a number is unique to it, and NaN reads
-    ``NaN``); distinct values are then counted per column, null counting as
+    value as text (the text form of a number is unique to it, once 0.0 is
+    added to make the two zeros one, and NaN reads ``NaN``); distinct values are then counted per column, null counting as
     one value.
     """
     cols = [c for c in RECORD_NAMES if c != "student_id"]
     pairs = _repeated(spark, data_dir).select("student_id", F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
+        F.struct(F.lit(c).alias("column_name"), (F.col(c) + 0.0 if isinstance(RECORD_SCHEMA[c].dataType, T.DoubleType) else F.col(c)).cast("string").alias("value"))
+        for c in cols
     ])))
     distinct_values = pairs.distinct()
     counts = distinct_values.groupBy("student_id", "column_name").agg(

@@ -14,6 +14,8 @@ driver and inlined as literals, however many versions the tables hold.
 from __future__ import annotations
 
 import datetime as _dt
+import re
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,6 +123,19 @@ def model_from_tables(models: DataFrame, stats: DataFrame | None, version: int |
     return SegmentModel(version=v, centroids=cents, bounds=bounds, scaler=scaler)
 
 
+def new_release(published_dir: str, version: int) -> str:
+    """A new folder in ``published_dir`` for the tables of a release."""
+    return f"{published_dir.rstrip('/')}/release={version}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_release(spark: SparkSession, published_dir: str) -> str | None:
+    """The newest release in ``published_dir`` whose tables are complete, if it has any."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(f'{published_dir.rstrip("/")}/release=*', 'cluster_models')}/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    folders = [f.getPath().getParent().getParent().toString() for f in found]
+    return max(folders, key=lambda f: (int(re.search(r"release=(\d+)", f)[1]), f), default=None)
+
+
 def load_published_model(spark: SparkSession, data_dir: str, version: int | None = None,
                          with_stats: bool = True) -> SegmentModel:
     """Load a published version from ``cluster_models`` and ``feature_stats`` in ``data_dir``."""

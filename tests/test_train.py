@@ -118,11 +118,12 @@ def test_fit_vs_published_lists_every_ordered_centroid(spark, small_dir):
 
 def test_a_published_refit_becomes_the_default_version(spark, small_dir, scratch):
     from cohortlens.plans import predict as P
+    from cohortlens.sources.models import latest_release
     old = spark.read.parquet(f"{small_dir}/cluster_models.parquet")
     new = T.publish_model_version(spark, small_dir, scratch)
     assert new.exceptAll(old).count() == 6 and old.exceptAll(new).count() == 0
     assert new.select("centroid_id").distinct().count() == new.count()
-    stats = spark.read.parquet(f"{scratch}/feature_stats.parquet")
+    stats = spark.read.parquet(f"{latest_release(spark, scratch)}/feature_stats.parquet")
     assert stats.count() == spark.read.parquet(f"{small_dir}/feature_stats.parquet").count() + 4
     labelled = P.score_student_records(spark, small_dir, published_dir=scratch)
     trained = T.train_segments(spark, small_dir)
