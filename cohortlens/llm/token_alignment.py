@@ -29,9 +29,9 @@ from cohortlens.llm.tables import documents, written
 from cohortlens.llm.words import chunks, span_hashes
 
 #: Texts are tokenized in pieces of about this many bytes.
-PIECE_BYTES = 1 << 22
-#: Distinct pieces of text that a task remembers, and how many of them it tokenizes as one text.
-REMEMBERED, TOGETHER = 600_000, 500
+PIECE_BYTES = 1 << 21
+#: Distinct pieces of text that a task remembers, how many of them it tokenizes as one text, and how many texts at once.
+REMEMBERED, TOGETHER, AT_ONCE = 250_000, 500, 8
 #: Bound on the pairs of tokens whose counts every task holds; the others are joined.
 KNOWN = 1 << 21
 
@@ -122,6 +122,10 @@ class Aligner:
 
     def tokens(self, texts: list[str]) -> Iterator[tuple[bytes, tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]]:
         """Each text with the ids and byte ends of its tokens; every text begins with a space."""
+        for i in range(0, len(texts), AT_ONCE):
+            yield from self._tokens(texts[i:i + AT_ONCE])
+
+    def _tokens(self, texts: list[str]) -> Iterator[tuple[bytes, tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]]:
         spans = self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1)
         for text, a, b in zip(texts, self.a.encode_batch(texts, add_special_tokens=False), spans, strict=True):
             data = text.encode()
