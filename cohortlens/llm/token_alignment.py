@@ -31,7 +31,7 @@ from cohortlens.llm.words import chunks, span_hashes
 #: Texts are tokenized in pieces of about this many bytes.
 PIECE_BYTES = 1 << 21
 #: Distinct pieces of text that a task remembers, how many of them it tokenizes as one text, and how many texts at once.
-REMEMBERED, TOGETHER, AT_ONCE = 250_000, 500, 8
+REMEMBERED, TOGETHER, AT_ONCE = 500_000, 500, 8
 #: Bound on the pairs of tokens whose counts every task holds; the others are joined.
 KNOWN = 1 << 21
 
