@@ -1,9 +1,10 @@
-"""Assign documents to shards of equal size while linked documents stay together.
+"""Assign documents to shards of equal size by balanced label propagation.
 
-Groups of linked documents go first and may use a shard's whole even share.  Large ones are packed
-one by one, the largest first; one that fits nowhere is spread over as few shards as it needs.
-Small ones draw a shard in proportion to the room left.  Unlinked documents, and what
-overfills a shard, then fill the gaps, so counts differ by at most one.
+Every linked document starts in a shard of its own draw.  In each round, linked documents wish to
+move where most of their neighbours are, and a shard admits whole groups while its quota has room;
+those turned away look for the next best shard with room for them all.  Groups too large to be
+admitted by sums are packed one by one, the largest first, and one that fits nowhere is spread over
+as few shards as it needs.  Unlinked documents fill the gaps, so counts differ by at most one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from cohortlens.llm.tables import documents, written
 SHARDS = 40
 #: A group is packed by itself if it takes more than one part in so many of a shard, which bounds their number.
 PARTS = 20
+#: Groups not admitted after so many rounds fill the gaps like unlinked documents.
+ROUNDS = 8
+#: Groups of similar size that ask for the same shard are admitted in so many lots.
+LOTS = 64
 
 
 def _draw(*by: Column) -> Column:
@@ -59,6 +64,50 @@ def _place(at: Column, room: list[int]) -> tuple[Column, Column]:
     return shard, F.get(F.lit([0, *ends]), shard)
 
 
+def admit(asked: list[tuple[int, int, int, int]], free: list[int]) -> list[tuple[int, int, int]]:
+    """Lots (shard, size class, lot) that fit into their shards, the largest groups first; takes the room from ``free``.
+
+    ``asked`` holds the number of documents of each lot as its last value.
+    """
+    admitted = []
+    for shard, size, lot, count in sorted(asked, key=lambda x: (-x[1], x[2], x[0])):
+        if count <= free[shard]:
+            free[shard] -= count
+            admitted.append((shard, size, lot))
+    return admitted
+
+
+def propagate(rows: DataFrame, free: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Move linked documents (``link``, ``order``: minus the size of the group, ``shard``) to their neighbours.
+
+    Returns the documents of admitted groups in their common shard, and all others.  Takes the
+    room from ``free``.
+    """
+    settled = rows.filter("false")
+    for turn in range(ROUNDS):
+        # Where most neighbours are, among the shards that can take the whole group; else any shard by its room.
+        votes = rows.groupBy("link", "order", "shard").count()
+        fits = F.get(F.lit(free), F.col("shard")) >= -F.col("order")
+        best = F.max(F.when(fits, F.struct("count", _draw(F.col("link"), F.col("shard")).alias("draw"), "shard")))
+        drawn, _ = _place(F.floor(_draw(F.col("link"), F.lit(turn)) * sum(free)), free)
+        wishes = votes.groupBy("link", "order").agg(best.alias("best")).select(
+            "link", F.coalesce("best.shard", drawn).alias("to"), F.floor(F.log2(-F.col("order"))).cast("int").alias("class"),
+            F.floor(_draw(F.col("link"), F.lit(-1)) * LOTS).cast("int").alias("lot"), (-F.col("order")).alias("size"))
+        wishes = written(wishes, "wishes")
+        asked = wishes.groupBy("to", "class", "lot").agg(F.sum("size")).collect()
+        admitted = admit([tuple(r) for r in asked], free)
+        if not admitted:
+            break
+        lots = rows.sparkSession.createDataFrame(admitted, "to int, class int, lot int")
+        moves = wishes.join(F.broadcast(lots), ["to", "class", "lot"]).select("link", "to")
+        moved = written(rows.join(moves, "link", "left"), "moved")
+        settled = settled.union(moved.filter("to is not null").withColumn("shard", F.col("to")).select(rows.columns))
+        rows = moved.filter("to is null").select(rows.columns)
+        if len(admitted) == len(asked):
+            break
+    return settled, rows
+
+
 def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS) -> DataFrame:
     """Give every row of ``docs`` a ``shard`` (0 to ``shards`` - 1) and a gapless ``slot`` in it.
 
@@ -74,31 +123,26 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS) -> Data
     total = rows.count()
     quota = [(s + 1) * total // shards - s * total // shards for s in range(shards)]
 
-    large = groups.filter(-F.col("order") * PARTS * shards > total).orderBy("order", "link").collect()
+    is_large = -F.col("order") * PARTS * shards > total
+    large = groups.filter(is_large).orderBy("order", "link").collect()
     free, at, pieces = quota.copy(), 0, []
     for group, packed in zip(large, pack([-g["order"] for g in large], free), strict=True):
         for shard, size in packed:
-            pieces.append((group["link"], at, at + size, shard))
+            pieces.append((at, at + size, shard))
             at += size
-    places = rows.sparkSession.createDataFrame(pieces, "piece_of long, start long, end long, to int")
-    # Large groups head the line in the order in which they were packed.
-    linked = _ranked(rows.filter("order is not null"), "order", "link", "id")
-    drawn, _ = _place(F.floor(_draw(F.col("link")) * sum(free)), free)
-    linked = linked.join(F.broadcast(places), F.expr("link = piece_of and rank >= start and rank < end"), "left").select(
-        "doc", "id", "link", "order", F.coalesce("to", drawn).alias("shard"))
-
-    # The largest groups of a shard come first, so that small ones are cut where it overfills.
-    linked = _ranked(linked, "shard", "order", "link", "id")
-    load = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
-    load = [load.get(s, 0) for s in range(shards)]
-    slot = F.col("rank") - F.get(F.lit([0, *accumulate(load)]), F.col("shard"))
-    linked = linked.withColumn("slot", slot).withColumn("stays", F.col("slot") < F.get(F.lit(quota), F.col("shard")))
-    held = [min(n, q) for n, q in zip(load, quota, strict=True)]
-    rest = _ranked(linked.filter("not stays").select("doc", "id", "link", "order").union(
-        rows.filter("order is null").select("doc", "id", "link", "order")), "order", "link", "id")
-    shard, before = _place(F.col("rank"), [q - h for q, h in zip(quota, held, strict=True)])
+    places = rows.sparkSession.createDataFrame(pieces, "start long, end long, shard int")
+    # Large groups stand in line in the order in which they were packed.
+    packed = _ranked(rows.filter(is_large), "order", "link", "id").join(F.broadcast(places), F.expr("rank >= start and rank < end"))
+
+    start, _ = _place(F.floor(_draw(F.col("id"), F.col("link")) * sum(free)), free)
+    settled, left = propagate(rows.filter(~is_large).withColumn("shard", start), free)
+    linked = _ranked(packed.select(settled.columns).union(settled), "shard", "order", "link", "id")
+    held = [q - f for q, f in zip(quota, free, strict=True)]
+    slot = F.col("rank") - F.get(F.lit([0, *accumulate(held)]), F.col("shard"))
+    rest = _ranked(left.drop("shard").union(rows.filter("order is null").select(left.drop("shard").columns)), "order", "link", "id")
+    shard, before = _place(F.col("rank"), free)
     rest = rest.select("doc", shard.alias("shard"), (F.col("rank") - before + F.get(F.lit(held), shard)).alias("slot"))
-    return linked.filter("stays").select("doc", "shard", "slot").union(rest).select("doc.*", "shard", F.col("slot").cast("long").alias("slot"))
+    return linked.select("doc", "shard", slot.alias("slot")).union(rest).select("doc.*", "shard", F.col("slot").cast("long").alias("slot"))
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:

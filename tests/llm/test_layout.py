@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.mixing import mix_sources, repetition_rates
 from cohortlens.llm.revisits import canonical_url, resolve_revisits
-from cohortlens.llm.sharding import balanced_shards, shard_documents
+from cohortlens.llm.sharding import admit, balanced_shards, shard_documents
 
 
 def test_sources_reach_their_target_weights(spark):
@@ -73,6 +73,31 @@ def test_large_groups_take_as_few_shards_as_they_need(spark):
     assert sum(n == 1 for n in small) / len(small) > 0.95
 
 
+def test_quotas_admit_large_groups_first():
+    free = [10, 4]
+    assert admit([(0, 1, 0, 3), (0, 3, 0, 8), (1, 2, 0, 5), (0, 1, 1, 2), (1, 1, 0, 3)], free) == [(0, 3, 0), (1, 1, 0), (0, 1, 1)]
+    assert free == [0, 1]
+
+
+def test_propagation_cuts_no_more_links_than_packing_groups_one_by_one(spark):
+    """Groups of 2 to 40 fill all shards, so the last ones find room only in pieces."""
+    sizes = [2 + i * i % 39 for i in range(400)]
+    docs = [(i, link) for i, link in enumerate(link for link, size in enumerate(sizes) for _ in range(size))]
+    rows = balanced_shards(spark.createDataFrame(docs, "doc_id bigint, link bigint"), F.col("link"), 8).collect()
+    check_shards(rows, 8)
+    parts = collections.Counter((r["link"], r["shard"]) for r in rows)
+    cut = len(parts) - len(sizes)
+    free, plain = [(s + 1) * len(docs) // 8 - s * len(docs) // 8 for s in range(8)], 0
+    for size in sizes:
+        while size:
+            shard = max(range(8), key=free.__getitem__)
+            taken = min(size, free[shard])
+            free[shard] -= taken
+            size -= taken
+            plain += size > 0
+    assert cut <= max(plain, 8)
+
+
 def test_sharding_odd_rows(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         check_shards(shard_documents(docs, 4).collect(), 4)
