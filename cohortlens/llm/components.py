@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.tables import written
+from cohortlens.llm.tables import join_unique, written
 
 
 def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
@@ -18,8 +18,8 @@ def _to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
         pairs = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     else:
         pairs = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    smallest = pairs.groupBy("a").agg(F.min("b").alias("to")).select("a", F.least("a", "to").alias("to"))
-    moved = pairs.join(smallest, "a")
+    smallest = written(pairs.groupBy("a").agg(F.min("b").alias("to"), F.count("*").alias("size")).select("a", F.least("a", "to").alias("to"), "size"), "smallest")
+    moved = join_unique(pairs, smallest, "a", "size")
     if larger:
         moved = moved.filter("b > a").select(F.col("b").alias("a"), F.col("to").alias("b"))
     else:
@@ -33,7 +33,7 @@ def components(edges: DataFrame) -> DataFrame:
 
     Edges are rewired towards the smallest node of their neighbourhood until they form stars, in
     about log(n) rounds.  Only edges move; a node with very many of them is reduced before the
-    shuffle and its joins can be split.  Self-links and nulls are ignored.
+    shuffle and joined apart from the others.  Self-links and nulls are ignored.
     """
     edges = written(edges.select("a", "b").filter("a <> b"), "links")
     before = None

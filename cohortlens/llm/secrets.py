@@ -19,7 +19,7 @@ STRONG = (("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[
           ("access", r"AKIA[A-Z0-9]{16,}", "identifier"),
           ("hex", r"[0-9a-f]{24,}", "secret"))
 WEAK = (("identifier", r"(?i:user(?:name)?|login|account|client_?id|access_?key_?id)[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9_.@-]{3,}", "identifier"),
-        ("random", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", "secret"),
+        ("random", r"(?<![A-Za-z0-9+/=_-])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/=_-])", "secret"),
         ("endpoint", r"(?i:https?|ftp|s3|jdbc:[a-z0-9]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[A-Za-z0-9._~:/?#@!$&*+,;=%-]+", "endpoint"))
 _KINDS = [kind for kind, _, _ in STRONG + WEAK]
 #: Shortest value of an assignment that counts.

@@ -128,11 +128,12 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = SHARDS) -> Data
     free, at, pieces = quota.copy(), 0, []
     for group, packed in zip(large, pack([-g["order"] for g in large], free), strict=True):
         for shard, size in packed:
-            pieces.append((at, at + size, shard))
+            pieces.append((group["link"], at, at + size, shard))
             at += size
-    places = rows.sparkSession.createDataFrame(pieces, "start long, end long, shard int")
+    places = rows.sparkSession.createDataFrame(pieces, "piece_of long, start long, end long, shard int")
     # Large groups stand in line in the order in which they were packed.
-    packed = _ranked(rows.filter(is_large), "order", "link", "id").join(F.broadcast(places), F.expr("rank >= start and rank < end"))
+    packed = _ranked(rows.filter(is_large), "order", "link", "id").join(
+        F.broadcast(places), F.expr("link = piece_of and rank >= start and rank < end"))
 
     start, _ = _place(F.floor(_draw(F.col("id"), F.col("link")) * sum(free)), free)
     settled, left = propagate(rows.filter(~is_large).withColumn("shard", start), free)

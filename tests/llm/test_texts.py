@@ -99,6 +99,13 @@ def test_weak_parts_need_each_other(spark):
     assert found == {1: ["username: robin", "https://db.example.test/x", value], 2: [], 3: [], 4: [], 5: ["login=robin", value], 6: []}
 
 
+def test_weak_secrets_of_other_lengths_and_alphabets(spark):
+    """The credentials are made up for the test."""
+    texts = {1: "login: robin 'aB3-_xyzQRSTuvwxYZ012'", 2: f"login: robin {'aB9_' * 16}==", 3: "login: robin thisisjustoneverylonglowercaseword", 4: f"see {'aB9_' * 16}"}
+    rows = S.find_secrets(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")).collect()
+    assert {r["doc_id"] for r in rows if r["linked"]} == {1, 2}
+
+
 def test_secrets_of_odd_rows(odd_docs, no_docs):
     rows = S.find_secrets(odd_docs).collect()
     assert len(rows) == odd_docs.count()
