@@ -2,12 +2,16 @@
 
 Each stage takes the session, the documents that its predecessor kept and the data folder, whose
 ``labels`` and ``benchmark`` tables guide it.  All but the last return documents with unchanged
-columns; the last tells where each one goes.
+columns; the last tells where each one goes.  Stages judge rows, not ids: rows may repeat or lack an id,
+and of rows with equal texts one stays.  Null and empty texts are never duplicates or contaminated.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.llm.decontamination import find_passages
 from cohortlens.llm.mixing import mix_sources
@@ -22,9 +26,14 @@ def _small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose ids are in ``rejected``."""
-    return docs.join(written(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``rejected`` names.
+
+    It is given a row number as ``doc_id`` and the text, so null and repeated ids don't matter.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("doc")), "numbered")
+    out = written(rejected(rows.select(F.col("number").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("number")), "rejected")
+    return rows.join(out, "number", "left_anti").select("doc.*")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,13 +45,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     _small_batches(spark)
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    return _without(docs, lambda rows: near_duplicates(rows).filter("not kept"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat passages of the benchmark."""
     _small_batches(spark)
-    return _without(docs, find_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).filter("contaminated"))
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return _without(docs, lambda rows: find_passages(rows, benchmark).filter("contaminated"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
