@@ -11,12 +11,11 @@ very many rows sends one row per task.
 
 from __future__ import annotations
 
-import json
-import re
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], order_by: list[str]) -> DataFrame:
@@ -32,86 +31,32 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_by: list[str]) ->
             .select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns]))
 
 
-# One row per snapshot: how its rows are dealt into buckets, and where each bucket's current rows live.
-MANIFEST_SCHEMA = "buckets int, columns string, parts array<struct<bucket: int, version: long, rows: long>>"
-# A table gets about as many buckets as it holds this many rows; one task writes one bucket.
-ROWS_PER_BUCKET = 500_000
-
-
 class KeyedTable:
-    """A Parquet table with one row per key, merged bucket by bucket.
+    """A folder of merged batches that reads as one current row per key.
 
-    Rows live in ``bucket = pmod(xxhash64(key), buckets)`` folders.  A merge
-    rewrites only the buckets its batch touches, into a new snapshot folder
-    ``v=<n>/bucket=<b>``, and then writes the manifest of snapshot ``n``.
-    The number of buckets is kept in the manifest and follows the table: when
-    it has outgrown them twofold, a merge deals all rows anew.  Readers
-    follow the newest manifest, so a merge that dies half way is never seen
-    and is simply redone.  A merge given an explicit version (a streaming
-    batch id, say) starts from the newest snapshot below it, so redoing it
-    rewrites the same folders with the same rows.  Older snapshot folders are
-    kept; untouched buckets are shared between snapshots rather than copied.
+    A merge writes the latest row per key of its batch to a folder of its own, so it never reads or
+    moves older rows, whatever the size of the table.  A batch merged again under its number replaces
+    its own rows and nothing else.  To shorten reading once many batches have gathered, write what
+    ``read`` returns to a new table and merge later batches there.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str | list[str], order_by: list[str],
-                 rows_per_bucket: int = ROWS_PER_BUCKET):
+    def __init__(self, spark: SparkSession, path: str, key: str | list[str], order_by: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = [key] if isinstance(key, str) else list(key)
         self.order_by = order_by
-        self.rows_per_bucket = rows_per_bucket
 
-    def current_version(self, below: int | None = None) -> int | None:
-        """Number of the newest snapshot, from the names of the manifest files alone."""
+    def merge(self, updates: DataFrame, batch: int | None = None) -> None:
+        """Insert and update the keys of ``updates``; a batch without a number counts as new."""
+        name = uuid.uuid4().hex if batch is None else batch
+        latest_per_key(updates, self.keys, self.order_by).write.mode("overwrite").parquet(f"{self.path}/batch_id={name}")
+
+    def read(self) -> DataFrame | None:
+        """The current row of every key; None before the first merge."""
         try:
-            files = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.path}/_manifest").inputFiles()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
+            rows = self.spark.read.parquet(self.path).drop("batch_id")
+        except AnalysisException as err:
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return None
             raise
-        versions = {int(m[1]) for f in files if (m := re.search(r"/v=(\d+)/[^/]*$", f))}
-        return max((v for v in versions if below is None or v < below), default=None)
-
-    def _manifest(self, version: int):
-        return self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.path}/_manifest/v={version}").first()
-
-    def _read(self, manifest, buckets: set[int] | None = None) -> DataFrame:
-        paths = [f"{self.path}/v={p['version']}/bucket={p['bucket']}" for p in manifest["parts"]
-                 if buckets is None or p["bucket"] in buckets]
-        schema = StructType.fromJson(json.loads(manifest["columns"]))
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """The table as of ``version`` (default the newest); None before the first merge."""
-        v = self.current_version() if version is None else version
-        return None if v is None else self._read(self._manifest(v))
-
-    def merge(self, updates: DataFrame, version: int | None = None) -> int:
-        """Merge ``updates`` into the table as snapshot ``version`` (default the next one)."""
-        prev = self.current_version(below=version)
-        target = version if version is not None else (0 if prev is None else prev + 1)
-        manifest = None if prev is None else self._manifest(prev)
-        parts = {} if manifest is None else {p["bucket"]: (p["version"], p["rows"]) for p in manifest["parts"]}
-        news = latest_per_key(updates, self.keys, self.order_by).persist()
-        try:
-            total = news.count() + sum(rows for _, rows in parts.values())
-            fitting = max(1, total // self.rows_per_bucket)
-            buckets = fitting if manifest is None or fitting >= 2 * manifest["buckets"] else manifest["buckets"]
-            bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
-            rows, touched = news, None
-            if manifest is not None:
-                if buckets == manifest["buckets"]:
-                    touched = {r[0] for r in news.select(bucket).distinct().collect()}
-                rows = self._read(manifest, touched).unionByName(news)
-            # Every side has one row per key already, so hot keys are gone and one shuffle by bucket serves merge and write.
-            dealt = rows.withColumn("bucket", bucket).repartition(buckets if touched is None else max(1, len(touched)), "bucket")
-            merged = latest_per_key(dealt, ["bucket", *self.keys], self.order_by)
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={target}")
-        finally:
-            news.unpersist()
-        if touched is None or touched:
-            written = self.spark.read.schema("bucket int").parquet(f"{self.path}/v={target}").groupBy("bucket").count().collect()
-            parts = ({} if touched is None else parts) | {r["bucket"]: (target, r["count"]) for r in written}
-        (self.spark.createDataFrame([(buckets, updates.schema.json(), [(b, v, n) for b, (v, n) in sorted(parts.items())])], MANIFEST_SCHEMA)
-         .coalesce(1).write.mode("overwrite").json(f"{self.path}/_manifest/v={target}"))
-        return target
+        return latest_per_key(rows, self.keys, self.order_by)

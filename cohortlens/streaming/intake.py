@@ -6,13 +6,13 @@ streaming de-duplication operator (its keys live in the state store and
 are restored with the checkpoint), labels records with the stored
 statistics of a published model version (so a record's label never
 depends on its micro-batch) and hands each micro-batch to a writer that is
-safe to repeat: batch ``n`` always writes folder ``batch_id=n`` or snapshot
-``v=n``, so a batch replayed after a failure rewrites its own output and
-nothing else.
+safe to repeat: batch ``n`` always writes folder ``batch_id=n``, so a batch
+replayed after a failure rewrites its own output and nothing else.
 
 De-duplication keeps every ``intake_id`` seen, which is exact whatever the
 delay between a record and its copy, and whatever the order of the files.
-That state grows with the feed: use the RocksDB state store provider.
+That state grows with the feed, so it is kept in RocksDB, on disk, unless
+the session names a state store of its own.
 
 A run keeps a copy of its model, so a later call that resumes it labels
 with the same one, whatever has been published since.
@@ -77,10 +77,21 @@ def run_model(spark: SparkSession, run_dir: str, data_dir: str, version: int | N
     return model
 
 
-def _run(query_builder, checkpoint: str, trigger_once: bool = True):
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE = "org.apache.spark.sql.execution.streaming.state"
+
+
+def _run(spark: SparkSession, query_builder, checkpoint: str, trigger_once: bool = True):
     q = query_builder.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if trigger_once else q
-    handle = q.start()
+    # A query keeps the settings it starts with, so the session's own can be put back at once.
+    provider = spark.conf.get(STATE_STORE)
+    if provider.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE, f"{_STATE}.RocksDBStateStoreProvider")
+    try:
+        handle = q.start()
+    finally:
+        spark.conf.set(STATE_STORE, provider)
     if trigger_once:
         handle.awaitTermination()
         if handle.exception() is not None:
@@ -119,13 +130,15 @@ def stream_predict_segments(spark: SparkSession, data_dir: str, run_dir: str | N
     def write(batch: DataFrame, batch_id: int) -> None:
         # Both outputs come from one reading and de-duplication of the batch.
         batch.persist()
-        kept, rejected = label_with_model(batch, model)
-        _write_batch(kept.select(*out_cols), f"{run_dir}/predicted", batch_id)
-        _write_batch(rejected.select(*[f.name for f in INTAKE_SCHEMA.fields]),
-                     f"{run_dir}/quarantine", batch_id)
-        batch.unpersist()
-
-    _run(stream.writeStream.foreachBatch(write), f"{run_dir}/checkpoint")
+        try:
+            kept, rejected = label_with_model(batch, model)
+            _write_batch(kept.select(*out_cols), f"{run_dir}/predicted", batch_id)
+            _write_batch(rejected.select(*[f.name for f in INTAKE_SCHEMA.fields]),
+                         f"{run_dir}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
+
+    _run(spark, stream.writeStream.foreachBatch(write), f"{run_dir}/checkpoint")
     out = _read_batches(spark, f"{run_dir}/predicted", out_cols)
     return out if out is not None else spark.createDataFrame([], _empty_schema(spark, out_cols))
 
@@ -149,7 +162,7 @@ def stream_intake_quarantine(spark: SparkSession, data_dir: str, run_dir: str |
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{run_dir}/quarantine", batch_id)
 
-    _run(bad.writeStream.foreachBatch(write), f"{run_dir}/checkpoint")
+    _run(spark, bad.writeStream.foreachBatch(write), f"{run_dir}/checkpoint")
     cols = ["intake_id", "student_id", "reasons"]
     out = _read_batches(spark, f"{run_dir}/quarantine", cols)
     return out if out is not None else spark.createDataFrame([], _empty_schema(spark, cols))
@@ -161,7 +174,7 @@ def stream_upsert_student_segments(spark: SparkSession, data_dir: str, run_dir:
     """Keep ``<run_dir>/students`` at one current segment row per student as records arrive.
 
     Each micro-batch is merged into the keyed table (latest ``received_at``
-    wins, ties to the greater ``intake_id``) as snapshot ``v=<batch id>``.
+    wins, ties to the greater ``intake_id``) under its batch id.
     """
     run_dir = (run_dir or fresh_run_dir(spark, "stream_upsert_student_segments")).rstrip("/")
     model = run_model(spark, run_dir, data_dir, version, model_path)
@@ -170,9 +183,9 @@ def stream_upsert_student_segments(spark: SparkSession, data_dir: str, run_dir:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         kept, _ = label_with_model(batch, model)
-        table.merge(kept.filter(F.col("student_id").isNotNull()).select(*UPSERT_COLUMNS), version=batch_id)
+        table.merge(kept.filter(F.col("student_id").isNotNull()).select(*UPSERT_COLUMNS), batch_id)
 
-    _run(stream.writeStream.foreachBatch(write), f"{run_dir}/checkpoint")
+    _run(spark, stream.writeStream.foreachBatch(write), f"{run_dir}/checkpoint")
     out = table.read()
     return out if out is not None else spark.createDataFrame([], _empty_schema(spark, UPSERT_COLUMNS))
 
@@ -198,9 +211,9 @@ def stream_segment_counts_daily(spark: SparkSession, data_dir: str, run_dir: str
     table = KeyedTable(spark, f"{run_dir}/daily_counts", ["day", "background_cluster_label"], ["n_rows"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=batch_id)
+        table.merge(batch, batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), f"{run_dir}/checkpoint")
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(write), f"{run_dir}/checkpoint")
     cols = ["day", "background_cluster_label", "n_rows"]
     out = table.read()
     return out.select(*cols) if out is not None else spark.createDataFrame([], _empty_schema(spark, cols))

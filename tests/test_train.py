@@ -88,6 +88,17 @@ def test_every_fit_of_the_k_sweep_has_settled(spark, mid_dir):
         assert r["cost"] == pytest.approx(kmeans_cost(kept, BACKGROUND_FEATURES, fit.centroids), rel=1e-6)
 
 
+def test_fits_that_share_their_passes_equal_single_ones(spark):
+    """Five distinct points, repeated: k = 7 finds only five centroids, and no rows are an error."""
+    from cohortlens.operators.kmeans import fit_kmeans_for
+    rows = spark.createDataFrame([(float(x), float(x * x % 7)) for x in (0, 1, 5, 6, 20)] * 9, "x double, y double")
+    for k, centroids in fit_kmeans_for(rows, ["x", "y"], [2, 3, 7]).items():
+        single = fit_kmeans(rows, ["x", "y"], k=k, require_k=False).centroids
+        assert [v for c in centroids for v in c] == pytest.approx([v for c in single for v in c])
+    with pytest.raises(Exception):
+        fit_kmeans_for(rows.filter("false"), ["x", "y"], [2])
+
+
 def test_train_job_writes_every_output_and_the_model_round_trips(spark, small_dir, scratch):
     out = T.train_segments(spark, small_dir, output_dir=scratch)
     n = out.count()

@@ -30,39 +30,30 @@ def test_merging_batches_in_any_order_and_again_gives_the_same_table(spark, scra
         assert sorted(tuple(r) for r in table.read().collect()) == expected
 
 
-def test_replaying_a_numbered_merge_rewrites_the_same_snapshot(spark, scratch):
+def test_replaying_a_numbered_merge_changes_nothing(spark, scratch):
+    import os
     table = KeyedTable(spark, f"{scratch}/t", "student_id", ["received_at", "intake_id"])
-    table.merge(spark.createDataFrame(ROWS[:3], SCHEMA), version=0)
-    table.merge(spark.createDataFrame(ROWS[3:], SCHEMA), version=1)
-    table.merge(spark.createDataFrame(ROWS[3:], SCHEMA), version=1)
-    assert table.current_version() == 1
+    table.merge(spark.createDataFrame(ROWS[:3], SCHEMA), batch=0)
+    table.merge(spark.createDataFrame(ROWS[3:], SCHEMA), batch=1)
+    table.merge(spark.createDataFrame(ROWS[3:], SCHEMA), batch=1)
+    assert sorted(os.listdir(f"{scratch}/t")) == ["batch_id=0", "batch_id=1"]
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 3, 12, "z"), ("b", 2, 20, "p")]
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
-    import os
-    table = KeyedTable(spark, f"{scratch}/t", "student_id", ["received_at", "intake_id"], rows_per_bucket=25)
-    first = [(f"s{i}", 1, i, "x") for i in range(200)]
-    table.merge(spark.createDataFrame(first, SCHEMA))
-    assert len([d for d in os.listdir(f"{scratch}/t/v=0") if d.startswith("bucket=")]) == 8
+def test_a_merge_leaves_older_files_alone(spark, scratch):
+    import pathlib
+    table = KeyedTable(spark, f"{scratch}/t", "student_id", ["received_at", "intake_id"])
+    table.merge(spark.createDataFrame([(f"s{i}", 1, i, "x") for i in range(200)], SCHEMA))
+    before = {f: f.stat().st_mtime_ns for f in pathlib.Path(scratch, "t").rglob("*.parquet")}
     table.merge(spark.createDataFrame([("s7", 5, 999, "y")], SCHEMA))
-    written = [d for d in os.listdir(f"{scratch}/t/v=1") if d.startswith("bucket=")]
-    assert len(written) == 1
-    rows = {r["student_id"]: r for r in table.read().collect()}
+    assert all(f.stat().st_mtime_ns == t for f, t in before.items())
+    rows = {r["student_id"]: r for r in KeyedTable(spark, f"{scratch}/t", "student_id", ["received_at", "intake_id"]).read().collect()}
     assert len(rows) == 200 and rows["s7"]["label"] == "y" and rows["s8"]["label"] == "x"
 
 
-def test_buckets_follow_the_table_and_a_reopened_table_keeps_its_own(spark, scratch):
-    for n, per_bucket in enumerate((10, 1000, 10)):
-        table = KeyedTable(spark, f"{scratch}/t", "student_id", ["received_at", "intake_id"], rows_per_bucket=per_bucket)
-        table.merge(spark.createDataFrame([(f"s{i}", n, i, "x") for i in range(40 * (n + 1))], SCHEMA))
-        assert table.read().count() == table.read().select("student_id").distinct().count() == 40 * (n + 1)
-
-
 def test_a_merge_of_no_rows_gives_an_empty_table(spark, scratch):
     table = KeyedTable(spark, f"{scratch}/t", "student_id", ["received_at", "intake_id"])
     assert table.read() is None
-    for rows in (ROWS[6:], ROWS[6:], ROWS, ROWS[6:]):
+    for rows, count in ((ROWS[6:], 0), (ROWS[6:], 0), (ROWS, 2), (ROWS[6:], 2)):
         table.merge(spark.createDataFrame(rows, SCHEMA))
-    assert table.read(0).count() == table.read(1).count() == 0 and table.read(0).columns == table.read().columns
-    assert table.read().count() == 2
+        assert table.read().count() == count and table.read().columns == ["student_id", "received_at", "intake_id", "label"]
