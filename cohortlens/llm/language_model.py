@@ -2,8 +2,9 @@
 
 Every word has a restaurant, in which the word after it is drawn.  All restaurants share one parent
 over the whole vocabulary, which backs off to equal chances; words never seen share one place in it.
-How customers sit is sampled by Gibbs sweeps, and the predictive probabilities are averaged over
-the samples.
+How customers sit is sampled by Gibbs sweeps, each from the seating that the one before left: all parties
+draw their tables at once, given where the others sat.  The predictive probabilities are averaged
+over the samples.
 
 The counts of all pairs of words, the tables and the parent's chances are Spark tables that grow with the
 training texts.  A pair seen once always has one table, so only repeated pairs are seated anew in
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.tables import documents, written
 from cohortlens.llm.words import WHITESPACE, chunks, mix, split
+from cohortlens.session import drop_own_table, fresh_run_dir
 
 #: Bound on the words, and on the pairs of them, whose values every task holds.
 KNOWN = 1 << 18
@@ -34,6 +36,8 @@ GATHERED = 1 << 21
 FOLDS, HELD_OUT = 7, 2
 STRENGTH = 1.0
 SWEEPS, BURN_IN = 12, 4
+#: Parties of up to this many customers are seated in one exact draw.
+EXACT = 256
 
 
 def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -158,24 +162,66 @@ def pair_counts(docs: DataFrame, known: Vocabulary) -> DataFrame:
     return docs.select("text").mapInArrow(count, "previous bigint, word bigint, count bigint").groupBy("previous", "word").agg(F.sum("count").alias("count"))
 
 
-def seat(customers: np.ndarray, open_table: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """Sample the number of tables at which the customers of each dish sit.
+def _ways(discount: float) -> np.ndarray:
+    """Log of the weight of all ways to seat n customers at t tables, for n and t up to ``EXACT``.
 
-    They enter one after the other; a new one joins its dish's tables with weight customers -
-    ``discount`` * tables and opens another with weight ``open_table``.  Large parties enter in
-    groups of an eighth of those seated, among which the weights stay as they are.
+    The next customer opens a table or joins one of t with weight n - ``discount`` * t, so each
+    row follows from the one before (generalised Stirling numbers).
     """
-    tables = (customers > 0).astype(np.float64)
-    at = np.flatnonzero(customers > 1)
-    seated = np.ones(len(at))
-    while len(at):
-        group = np.minimum(np.maximum(1, seated // 8), customers[at] - seated)
-        chance = open_table[at] / (open_table[at] + seated - discount * tables[at])
-        tables[at] += random.binomial(group.astype(np.int64), chance)
-        seated += group
-        left = seated < customers[at]
-        at, seated = at[left], seated[left]
-    return tables
+    ways = np.full((EXACT + 1, EXACT + 1), -np.inf)
+    ways[1, 1] = 0
+    tables = np.arange(1, EXACT + 1)
+    with np.errstate(divide="ignore"):
+        for n in range(1, EXACT):
+            ways[n + 1, 1:] = np.logaddexp(ways[n, :-1], ways[n, 1:] + np.log(np.maximum(n - discount * tables, 0)))
+    return ways
+
+
+def _large_parties(customers: np.ndarray, rest: np.ndarray, chance: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+    """Tables of large parties, from the saddle point of the distribution that ``seat`` draws from.
+
+    Tables open like a Poisson process of rate ``opened`` whose tables have sizes with generating function
+    (1 - (1 - z)**discount) / discount; z is where they are expected to seat all customers.
+    """
+    low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
+    for _ in range(60):
+        free = (low + high) / 2  # log(1 - z)
+        opened = rest * chance / (1 - chance * -np.expm1(discount * free))
+        few = -np.expm1(free) * np.exp((discount - 1) * free) * opened < customers
+        low, high = np.where(few, low, free), np.where(few, free, high)
+    z, left = -np.expm1(free), np.exp(free)
+    sizes = -np.expm1(discount * free) / discount
+    slope = left ** (discount - 1) / sizes
+    mean = opened * sizes
+    spread = 1 / (1 + slope / (1 / z + (1 - discount) / left - slope))
+    chosen = np.clip(1 - spread, 1e-3, 1)
+    return np.minimum(customers, 1 + random.binomial(np.rint(mean / chosen).astype(np.int64), chosen))
+
+
+def seat(customers: np.ndarray, tables: np.ndarray, room: np.ndarray, chance: np.ndarray, discount: float, ways: np.ndarray,
+         random: np.random.Generator) -> np.ndarray:
+    """One Gibbs step: draw the number of tables of each dish given how all other customers sit.
+
+    A dish's ``customers`` sit at ``tables`` of the ``room`` tables in their restaurant; ``chance`` is the
+    parent's for the dish.  Its tables leave the room and a new number is drawn from its whole conditional
+    distribution, whatever the sizes of the tables.  Beyond ``EXACT`` customers its limit is drawn from.
+    """
+    rest = STRENGTH + discount * np.maximum(room - tables, 0)
+    drawn = np.minimum(customers, 1).astype(np.float64)
+    seated = np.minimum(customers, EXACT).astype(np.int64)
+    order = np.argsort(seated, kind="stable")
+    sizes, first = np.unique(seated[order], return_index=True)
+    for n, rows in zip(sizes.tolist(), np.split(order, first[1:]), strict=True):
+        if n < 2:
+            continue
+        for at in np.array_split(rows, 1 + len(rows) * n // GATHERED):
+            opened = np.log((rest[at, None] + discount * np.arange(n)) * chance[at, None]).cumsum(axis=1)
+            weights = opened + ways[n, 1:n + 1]
+            total = np.exp(weights - weights.max(axis=1, keepdims=True)).cumsum(axis=1)
+            drawn[at] = 1 + (total[:, :-1] < random.random(len(at))[:, None] * total[:, -1:]).sum(axis=1)
+    large = customers > EXACT
+    drawn[large] = _large_parties(customers[large], rest[large], chance[large], discount, random)
+    return drawn
 
 
 def _discount(counts: DataFrame, column: str) -> float:
@@ -234,6 +280,7 @@ def fit(training: DataFrame, counts: DataFrame, known: Vocabulary) -> tuple[Data
     the parent's), the pairs (``previous``, ``word``, ``count``, ``tables``) and the discount, all
     averaged over the samples.
     """
+    spark = training.sparkSession
     pairs = written(pair_counts(training, known), "pairs")
     discount = _discount(pairs, "count")
 
@@ -246,33 +293,43 @@ def fit(training: DataFrame, counts: DataFrame, known: Vocabulary) -> tuple[Data
         "word", "count", "room_once", "sent_once", F.col("room_all").alias("room"), F.col("sent_all").alias("sent"), F.lit(1.0).alias("above"),
         F.lit(0.0).alias("rooms"), F.lit(0.0).alias("chances")), "words")
     above = _discount(words, "sent")
-    seated = pairs.filter("count > 1").withColumn("tables", F.lit(0.0)).withColumn("total", F.lit(0.0))
+    ways, ways_above = _ways(discount), _ways(above)
+    run = fresh_run_dir(spark, "seating")
+    seated = pairs.filter("count > 1").withColumn("tables", F.lit(1.0)).withColumn("total", F.lit(0.0))
 
     def with_chance(table: DataFrame) -> tuple[DataFrame, float]:
         sent, tables = (x or 0.0 for x in table.agg(F.sum("sent"), F.sum("above")).first())
         share = (STRENGTH + above * tables) / (known.types + 1)
-        return table.withColumn("chance", (F.col("sent") - above * F.col("above") + share) / (STRENGTH + sent)), share
+        return table.withColumn("chance", (F.col("sent") - above * F.col("above") + share) / (STRENGTH + sent)), tables
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{run}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{run}/{name}")
 
-    words, share = with_chance(words)
+    words, hall = with_chance(words)
     for sweep in range(SWEEPS):
         kept = float(sweep >= BURN_IN)
 
         def sit(previous, word, count, tables, total, room, chance, sweep=sweep, kept=kept):
-            tables = seat(count.astype(np.float64), (STRENGTH + discount * room) * chance, discount, _random(sweep, previous, word))
+            tables = seat(count, tables, room, chance, discount, ways, _random(sweep, previous, word))
             return [previous, word, count, tables, total + kept * tables]
 
-        def sit_above(batches: Iterator[pa.RecordBatch], sweep=sweep, share=share) -> Iterator[pa.RecordBatch]:
+        def sit_above(batches: Iterator[pa.RecordBatch], sweep=sweep, hall=hall) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                sent = batch.column("sent").to_numpy()
-                tables = seat(sent, np.full(len(sent), share), above, _random(sweep, batch.column("word").to_numpy()))
+                word, sent, tables = (batch.column(c).to_numpy() for c in ("word", "sent", "above"))
+                even = np.full(len(sent), 1 / (known.types + 1))
+                tables = seat(sent, tables, np.full(len(sent), hall), even, above, ways_above, _random(sweep, word))
                 yield batch.set_column(batch.schema.get_field_index("above"), "above", pa.array(tables))
 
-        seated = written(_with_words(seated, words, known, sit, "previous bigint, word bigint, count bigint, tables double, total double"), "seated")
+        seated = stored(_with_words(seated, words, known, sit, "previous bigint, word bigint, count bigint, tables double, total double"), f"pairs-{sweep}")
         new = words.join(_sent(seated, new=F.col("tables")), "word", "left").withColumns({
             side: F.col(f"{side}_once") + F.coalesce(f"{side}_new", F.lit(0.0)) for side in ("room", "sent")})
         new = new.withColumn("rooms", F.col("rooms") + kept * F.col("room")).drop("room_new", "sent_new", "chance")
-        words, share = with_chance(written(new.mapInArrow(sit_above, new.schema), "words"))
+        words, hall = with_chance(stored(new.mapInArrow(sit_above, new.schema), f"words-{sweep}"))
         words = words.withColumn("chances", F.col("chances") + kept * F.col("chance"))
+        if sweep:
+            for name in ("pairs", "words"):
+                drop_own_table(spark, f"{run}/{name}-{sweep - 1}")
     samples = SWEEPS - BURN_IN
     words = words.select("word", "count", (F.col("rooms") / samples).alias("room"), (F.col("chances") / samples).alias("chance"))
     once = pairs.filter("count = 1").withColumn("tables", F.lit(1.0))

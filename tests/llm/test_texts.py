@@ -135,7 +135,7 @@ def test_restaurants_serve_probabilities(spark, monkeypatch, known):
     monkeypatch.setattr(L, "KNOWN", known)
     rng = random.Random(2)
     docs = spark.createDataFrame([(" ".join(f"w{int(rng.paretovariate(0.7))}" for _ in range(200)),) for _ in range(30)], "text string")
-    counts = word_counts(docs).localCheckpoint()
+    counts = word_counts(docs).checkpoint()
     words, pairs, discount = fit(docs, counts, vocabulary(counts))
     words = {r["word"]: r for r in words.collect()}
     assert len(words) == counts.count()
