@@ -26,8 +26,6 @@ BEGINNINGS = range(4, 9)
 #: A word or beginning is telling if so many toxic texts hold it, and it is at least ``LEAST_ODDS``
 #: times as frequent in them as in others, two standard errors off.
 LEAST_TEXTS, LEAST_ODDS = 4, 3.0
-#: Bound on the telling words and beginnings, strongest first.
-FEATURES = 8192
 #: Weight of a squared score change under a swapped mention.
 FAIRNESS = 5.0
 STEPS = 400
@@ -74,15 +72,18 @@ def _texts_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def telling_features(known: DataFrame) -> np.ndarray:
-    """Sorted hashes of the features that mark toxic texts in ``known`` (``text``, ``label``)."""
+    """Sorted hashes of all features that mark toxic texts in ``known`` (``text``, ``label``).
+
+    ``known`` is a bounded sample, and with it the number of features that enough of its texts share.
+    """
     texts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     toxic, other = texts.get(1.0, 0) + 1.0, texts.get(0.0, 0) + 1.0
     counts = known.mapInArrow(_texts_with, "feature bigint, toxic bigint, every bigint").groupBy("feature").agg(
         F.sum("toxic").alias("toxic"), F.sum("every").alias("every")).filter(F.col("toxic") >= LEAST_TEXTS)
     t, c = F.col("toxic") + 0.5, F.col("every") - F.col("toxic") + 0.5
     odds = F.log(t / toxic) - F.log(c / other) - 2 * F.sqrt(1 / t + 1 / c)
-    best = counts.withColumn("odds", odds).filter(F.col("odds") >= float(np.log(LEAST_ODDS))).orderBy(F.desc("odds"), "feature").limit(FEATURES)
-    return np.sort(np.array([r["feature"] for r in best.select("feature").collect()], np.int64).view(np.uint64))
+    telling = counts.filter(odds >= float(np.log(LEAST_ODDS))).select("feature").toArrow()
+    return np.sort(telling["feature"].to_numpy().view(np.uint64))
 
 
 @dataclass
