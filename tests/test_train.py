@@ -147,3 +147,12 @@ def test_any_number_of_model_versions_loads(spark, small_dir, scratch):
         table = spark.read.parquet(f"{small_dir}/{name}.parquet").filter("model_version = 1").drop("model_version")
         table.crossJoin(spark.range(1, 3001).selectExpr("cast(id as int) as model_version")).write.parquet(f"{scratch}/{name}.parquet")
     assert load_published_model(spark, scratch).version == 3000
+
+
+def test_scaled_fit_reads_written_vectors(spark, small_dir, monkeypatch):
+    from cohortlens.plans import train
+    read = []
+    report = train._fit_report
+    monkeypatch.setattr(train, "_fit_report", lambda spark, rows, *rest: read.extend(rows.inputFiles()) or report(spark, rows, *rest))
+    assert train.fit_background_kmeans_scaled(spark, small_dir).count() == 3
+    assert read and not any("student_records" in name for name in read)
