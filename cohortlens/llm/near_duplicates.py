@@ -116,11 +116,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets_of(members: bytes):
-    """Shingle sets of the documents that may be in the bitmap ``members``."""
+    """Shingle sets of the documents whose ``mark`` may be in the bitmap ``members``."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            chosen = batch.filter(pa.array(maybe_in(members, ids)))
+            chosen = batch.filter(pa.array(maybe_in(members, batch.column("mark").to_numpy())))
             for at, data, offsets in chunks(chosen.column("text")):
                 sets = list(shingle_sets(split(data, offsets, WHITESPACE), SHINGLE_WORDS))
                 yield pa.RecordBatch.from_arrays([
@@ -130,6 +129,15 @@ def _sets_of(members: bytes):
     return read
 
 
+def _candidate_sets(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Shingle sets of the documents whose ``doc_id`` is in ``placed``, and of few others.
+
+    Ids are hashed for the bitmap: row numbers that differ by partition have equal low bits.
+    """
+    mark = F.xxhash64("doc_id")
+    return docs.withColumn("mark", mark).mapInArrow(_sets_of(hash_bitmap(placed, mark, 24)), "doc_id bigint, node bigint, shingles binary")
+
+
 def _confirm(table: pa.Table) -> pa.Table:
     nodes, first = np.unique(table.column("node").to_numpy(), return_index=True)
     column = table.column("shingles")
@@ -162,8 +170,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     dealt = (placed.join(blocks, "root").withColumn("own", own)
              .select("node", "doc_id", "root", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("node", "doc_id", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    sets = docs.mapInArrow(_sets_of(hash_bitmap(placed, F.coalesce("doc_id", F.lit(0)), 24)),
-                           "doc_id bigint, node bigint, shingles binary")
+    sets = _candidate_sets(docs, placed)
     links = (sets.join(dealt, (sets.node == dealt.node) & sets.doc_id.eqNullSafe(dealt.doc_id))
              .select("root", "low", "high", sets.node, "shingles")
              .groupBy("root", "low", "high").applyInArrow(_confirm, "a bigint, b bigint"))

@@ -60,6 +60,12 @@ def test_large_candidate_groups_are_compared_in_blocks(spark, monkeypatch):
     assert got == groups(texts)
 
 
+def test_only_candidates_are_read_again_when_ids_are_row_numbers(spark):
+    docs = spark.createDataFrame([(part << 33 | row, prose(row, 20)) for part in range(8) for row in range(5)], "doc_id bigint, text string")
+    placed = docs.filter(f"doc_id in (2, {3 << 33 | 4})")
+    assert {r["doc_id"] for r in N._candidate_sets(docs, placed).collect()} == {2, 3 << 33 | 4}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     rows = N.near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
