@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """An array as compressed bytes; those of equal weight lie together, so small numbers take little room."""
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T)
+    return values.dtype.str.encode() + len(values).to_bytes(8, "little") + pa.compress(planes.data.cast("B") if planes.size else b"", codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The array that ``packed`` was given."""
+    kind, size = np.dtype(data[:3].decode()), int.from_bytes(data[3:11], "little")
+    planes = pa.decompress(data[11:], size * kind.itemsize, codec="zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(kind.itemsize, size).T.copy().view(kind).reshape(size)
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``documents`` table of a data folder."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
